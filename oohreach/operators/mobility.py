@@ -32,12 +32,10 @@ def hourly_os_pivot(by_os: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     and listed values only become columns.
     """
     values = list(settings.os_values)
-    hours = by_os.select("hour_of_day").distinct()
-    listed = by_os.where(F.col("device_os").isin(values))
-    wide = listed.groupBy("hour_of_day").pivot("device_os", values).agg(F.sum("total_records"))
-    out = hours.join(wide, on=F.col("hour_of_day").eqNullSafe(wide["hour_of_day"]), how="left").select(
-        hours["hour_of_day"], *[wide[v].cast("long").alias(v) for v in values])
-    return out
+    # Non-listed OS values pivot to a null column key, which keeps their hour as a row.
+    keyed = by_os.withColumn("_os", F.when(F.col("device_os").isin(values), F.col("device_os")))
+    wide = keyed.groupBy("hour_of_day").pivot("_os", values).agg(F.sum("total_records"))
+    return wide.select("hour_of_day", *[F.col(v).cast("long").alias(v) for v in values])
 
 
 def approx_hourly_unique_devices(master: DataFrame, rsd: float = 0.01) -> DataFrame:

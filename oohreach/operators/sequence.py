@@ -159,18 +159,28 @@ def drop_speed_anomalies(master: DataFrame, settings: Settings = DEFAULT, row_bo
 def iterative_speed_filter(master: DataFrame, settings: Settings = DEFAULT, max_passes: int = 1000) -> DataFrame:
     """Repeat the one-pass speed filter on its own output until a pass removes nothing.
 
-    Each pass is stored to the checkpoint folder, so lineage stays one pass
-    deep however many passes run.
+    A pass can only change a device that lost a row in the pass before, so
+    each pass sets the other devices aside as settled and the next pass reads
+    only the devices still active. Each pass is stored to the checkpoint
+    folder, so lineage stays one pass deep however many passes run.
     """
     current = materialize(master)
     bound = current.count()
+    settled: list[DataFrame] = []
     for _ in range(max_passes):
         flagged = materialize(speed_flagged(current, settings, bound))
-        removed = flagged.where(F.col("_too_fast")).limit(1).count()
-        current = flagged.where(~F.col("_too_fast")).drop("_too_fast")
-        if removed == 0:
-            return current
-        current = materialize(current)
+        active = flagged.where(F.col("_too_fast")).select(F.col("id").alias("_aid")).distinct()
+        if active.limit(1).count() == 0:
+            settled.append(flagged.drop("_too_fast"))
+            out = settled[0]
+            for part in settled[1:]:
+                out = out.unionByName(part)
+            return out
+        is_active = F.col("id").eqNullSafe(F.col("_aid"))
+        settled.append(materialize(flagged.join(active, on=is_active, how="left_anti").drop("_too_fast")))
+        current = materialize(
+            flagged.join(active, on=is_active, how="left_semi").where(~F.col("_too_fast")).drop("_too_fast"))
+        bound = current.count()
     raise RuntimeError(f"speed filter did not settle within {max_passes} passes")
 
 

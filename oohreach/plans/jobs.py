@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from oohreach.config import DEFAULT, Settings
 from oohreach.operators import cleaning, delivery, diagnostics, exposure, gaps, mobility, quality, sequence
 from oohreach.operators.spatial import within_radius
-from oohreach.sources import tables
+from oohreach.plans import refresh
+from oohreach.session import job_dir
+from oohreach.sources import ingest, tables
 
 
 class Inputs:
@@ -115,6 +117,22 @@ class Inputs:
 
 
 # ---------------------------------------------------------------- sources
+def ingest_pings(spark, data_dir):
+    """Write the raw ping table from every delivery and check loaded against declared row counts."""
+    return ingest.ingest_all(spark, data_dir, job_dir(spark, data_dir, "raw_pings"))
+
+
+def load_new_batches(spark, data_dir):
+    """Load deliveries not yet loaded, a few per run, until all are in; return the raw table."""
+    return ingest.load_all_new(spark, data_dir, job_dir(spark, data_dir, "raw_incremental"),
+                               job_dir(spark, data_dir, "raw_incremental_ledger"))
+
+
+def exposure_refresh(spark, data_dir):
+    """Rebuild and publish the seven stored tables; one row count per table."""
+    return refresh.refresh(spark, data_dir, job_dir(spark, data_dir, "exposure"))
+
+
 def site_catalog(spark, data_dir):
     return tables.site_catalog(Inputs(spark, data_dir).sites)
 

@@ -64,3 +64,15 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def job_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder for tables a job stores, under the shared checkpoint folder.
+
+    The folder is keyed by the input folder, so reruns over the same input
+    resume or replace their own tables and never mix with another input's.
+    """
+    import hashlib
+
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/oohreach-tables/{key}/{name}"
