@@ -14,7 +14,8 @@ _R = "6371008.8"
 def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     a = (f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
          f"* pow(sin(radians({lon2} - {lon1}) / 2), 2)")
-    return f"(2 * {_R} * asin(sqrt(least(greatest({a}, 0.0), 1.0))))"
+    # CASE rather than least/greatest: those skip nulls, and a null coordinate must give a null distance.
+    return f"(2 * {_R} * asin(sqrt(CASE WHEN ({a}) > 1.0 THEN 1.0 WHEN ({a}) < 0.0 THEN 0.0 ELSE ({a}) END)))"
 
 
 DEDUP_EXACT = """

@@ -20,12 +20,12 @@ def _duck(data_dir):
     return con
 
 
-def _norm(v):
+def _norm(v, digits=4):
     if v is None:
         return (0, "")
     if isinstance(v, float):
         # Coarse enough that last-bit differences between engines do not reorder rows.
-        return (1, round(v, 4))
+        return (1, round(v, digits))
     if hasattr(v, "isoformat"):
         return (1, v.replace(tzinfo=None).isoformat())
     return (1, v)
@@ -42,8 +42,12 @@ def _rows_equal(a, b):
 
 
 def _compare(spark_rows, duck_rows):
-    s = sorted((tuple(r) for r in spark_rows), key=lambda r: tuple(_norm(v) for v in r))
-    d = sorted((tuple(r) for r in duck_rows), key=lambda r: tuple(_norm(v) for v in r))
+    # Rows equal at the coarse rounding are then ordered by finer values.
+    def key(r):
+        return tuple(_norm(v) for v in r), tuple(_norm(v, 8) for v in r)
+
+    s = sorted((tuple(r) for r in spark_rows), key=key)
+    d = sorted((tuple(r) for r in duck_rows), key=key)
     assert len(s) == len(d)
     bad = [(x, y) for x, y in zip(s, d) if not _rows_equal(x, y)]
     assert not bad, bad[:5]
