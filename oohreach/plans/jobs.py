@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oohreach.config import DEFAULT, Settings
-from oohreach.operators import cleaning, delivery, diagnostics, exposure, gaps, mobility, quality, sequence
+from oohreach.operators import calibration, cleaning, delivery, diagnostics, exposure, gaps, mobility, quality, sequence
 from oohreach.operators.spatial import within_radius
 from oohreach.plans import refresh
 from oohreach.session import job_dir
@@ -522,3 +522,16 @@ def delivery_lateness(spark, data_dir):
 def late_ping_quarantine(spark, data_dir):
     i = Inputs(spark, data_dir)
     return delivery.late_ping_quarantine(i.raw, i.batches, i.s)
+
+
+# ---------------------------------------------------------------- calibration
+def provider_triangulation(spark, data_dir):
+    """Pairwise capture-recapture over providers: overlap, estimated devices and each provider's coverage."""
+    i = Inputs(spark, data_dir)
+    return calibration.provider_triangulation(i.raw, i.batches, i.s)
+
+
+def radius_calibration(spark, data_dir):
+    """Per city and candidate radius: mean reach per site against the home city's, and the chosen radius."""
+    i = Inputs(spark, data_dir)
+    return calibration.radius_calibration(i.final, i.sites, i.cities, settings=i.s)
