@@ -92,7 +92,7 @@ def repeated_ranges(docs: DataFrame, kind: Symbols, find: Finder) -> DataFrame:
         for low, high, data, bounds in text_chunks(batch.column("text")):
             symbols, first, begin, end = kind.read(data, bounds)
             a, b, mark = segments(symbols, first, kind.run)
-            yield low, high, data, begin, end, first, a, b, mark, np.searchsorted(first, a, "right") - 1, ids[low:high], keys[low:high]
+            yield low, high, data, symbols, begin, end, first, a, b, mark, np.searchsorted(first, a, "right") - 1, ids[low:high], keys[low:high]
 
     def shard(mark: np.ndarray) -> np.ndarray:
         return ((mark >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
@@ -125,7 +125,7 @@ def repeated_ranges(docs: DataFrame, kind: Symbols, find: Finder) -> DataFrame:
     # The segments with such marks, each to the shard of its mark.
     def send_segments(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
         shared = batch.column("mark").to_pylist()
-        for low, high, data, begin, end, first, a, b, mark, doc, ids, keys in chunks(batch):
+        for low, high, data, symbols, begin, end, first, a, b, mark, doc, ids, keys in chunks(batch):
             lists = [np.frombuffer(x, np.uint64) for x in shared[low:high]]
             known = np.unique(_own_marks(np.repeat(np.arange(high - low), [len(x) for x in lists]), np.concatenate(lists)))
             short = (mark & np.uint64((1 << 40) - 1)) | shard(mark).astype(np.uint64) << np.uint64(40)
@@ -134,14 +134,12 @@ def repeated_ranges(docs: DataFrame, kind: Symbols, find: Finder) -> DataFrame:
             a, b, doc, mark = a[keep], b[keep], doc[keep], mark[keep]
             if len(a):
                 yield shard(mark), {"bytes": Ragged(data, begin[a], end[b - 1]), "length": (end[b - 1] - begin[a]).astype(np.int32),
+                                    "content": run_hashes(hashed(symbols), a, b), "size": (b - a).astype(np.int32),
                                     "at": (a - first[doc]).astype(np.int32), "id": ids[doc], "key": keys[doc]}
 
     def search(got: Columns) -> Iterator[pa.RecordBatch]:
-        bounds = np.concatenate([[0], np.cumsum(got["length"], dtype=np.int64)])
-        symbols, first, _, _ = kind.read(got["bytes"], bounds)
-        content = run_hashes(hashed(symbols), first[:-1], first[1:])
-        ids, at, keys = got["id"], got["at"].astype(np.int64), got["key"]
-        size = np.diff(first)
+        content, ids, keys = got["content"], got["id"], got["key"]
+        at, size = got["at"].astype(np.int64), got["size"].astype(np.int64)
 
         # Each distinct segment is indexed once, under the smallest document that has it.
         order = np.lexsort((ids, content))
@@ -150,8 +148,9 @@ def repeated_ranges(docs: DataFrame, kind: Symbols, find: Finder) -> DataFrame:
         of = np.zeros(len(ids), np.int64)
         of[order] = np.cumsum(new) - 1
         rank = np.unique(ids[one], return_inverse=True)[1]
-        distinct = take_ranges(symbols, first[one], first[one + 1])
-        edges = np.concatenate([[0], np.cumsum(size[one])])
+        stop = np.cumsum(got["length"], dtype=np.int64)
+        raw = take_ranges(got["bytes"], stop[one] - got["length"][one], stop[one])
+        distinct, edges, _, _ = kind.read(raw, np.concatenate([[0], np.cumsum(got["length"][one], dtype=np.int64)]))
         segment, start, end = find(distinct, edges, rank, segments(distinct, edges, kind.run)[2])
 
         # Later documents find the whole segment in the index; its first one gets what the search found.
@@ -170,7 +169,7 @@ def repeated_ranges(docs: DataFrame, kind: Symbols, find: Finder) -> DataFrame:
                 yield pack((keys[some].view(np.uint64) % np.uint64(parts)).astype(np.int64), {"span": packed[some], "key": keys[some]})
 
     marked = compared.join(marks.withColumnRenamed("key", "row_key"), "row_key").select("doc_id", "text", "row_key", "mark")
-    types = {"bytes": "u1", "length": "<i4", "at": "<i4", "id": "<i8", "key": "<i8"}
+    types = {"bytes": "u1", "length": "<i4", "content": "<u8", "size": "<i4", "at": "<i4", "id": "<i8", "key": "<i8"}
     return by_key(deal(marked, send_segments, types, search, "part int, span binary, key binary", parts), {"span": "<u8", "key": "<i8"}, "span", parts)
 
 
