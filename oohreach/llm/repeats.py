@@ -168,7 +168,8 @@ def repeated_ranges(docs: DataFrame, kind: Symbols, find: Finder) -> DataFrame:
             if len(some):
                 yield pack((keys[some].view(np.uint64) % np.uint64(parts)).astype(np.int64), {"span": packed[some], "key": keys[some]})
 
-    marked = compared.join(marks.withColumnRenamed("key", "row_key"), "row_key").select("doc_id", "text", "row_key", "mark")
+    # The same shuffle of the texts serves this join and the last one in with_ranges.
+    marked = docs.join(marks.withColumnRenamed("key", "row_key"), "row_key").select("doc_id", "text", "row_key", "mark")
     types = {"bytes": "u1", "length": "<i4", "content": "<u8", "size": "<i4", "at": "<i4", "id": "<i8", "key": "<i8"}
     return by_key(deal(marked, send_segments, types, search, "part int, span binary, key binary", parts), {"span": "<u8", "key": "<i8"}, "span", parts)
 

@@ -71,7 +71,7 @@ def search_columns(symbols: np.ndarray, bounds: np.ndarray, rank: np.ndarray, ma
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-BYTES = Symbols(words=False, run=8)
+BYTES = Symbols(words=False, run=16)
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
