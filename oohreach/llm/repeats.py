@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oohreach.llm.deal import Columns, Ragged, by_key, deal, pack, shuffle_partitions, take_ranges
-from oohreach.llm.scan import BYTE_VALUES, mix, run_hashes, text_chunks, window_starts, words_of
+from oohreach.llm.scan import BYTE_VALUES, CHUNK_BYTES, mix, run_hashes, text_chunks, window_starts, words_of
 
 WINDOW = 50
 
@@ -148,10 +148,15 @@ def repeated_ranges(docs: DataFrame, kind: Symbols, find: Finder) -> DataFrame:
         of = np.zeros(len(ids), np.int64)
         of[order] = np.cumsum(new) - 1
         rank = np.unique(ids[one], return_inverse=True)[1]
-        stop = np.cumsum(got["length"], dtype=np.int64)
-        raw = take_ranges(got["bytes"], stop[one] - got["length"][one], stop[one])
-        distinct, edges, _, _ = kind.read(raw, np.concatenate([[0], np.cumsum(got["length"][one], dtype=np.int64)]))
-        segment, start, end = find(distinct, edges, rank, segments(distinct, edges, kind.run)[2])
+        stop = np.cumsum(got["length"], dtype=np.int64)[one]
+        length = got["length"][one].astype(np.int64)
+        symbols, marks, edges = [], [], np.concatenate([[0], np.cumsum(size[one])])
+        for some in np.array_split(np.arange(len(one)), max(1, int(length.sum()) // CHUNK_BYTES)):
+            raw = take_ranges(got["bytes"], stop[some] - length[some], stop[some])
+            read, first, _, _ = kind.read(raw, np.concatenate([[0], np.cumsum(length[some])]))
+            symbols.append(read)
+            marks.append(segments(read, first, kind.run)[2])
+        segment, start, end = find(np.concatenate(symbols), edges, rank, np.concatenate(marks))
 
         # Later documents find the whole segment in the index; its first one gets what the search found.
         later = ids > ids[one][of]
