@@ -121,8 +121,10 @@ def license_rules() -> list[dict]:
     rules += [dict(label=label, keyword=" " + pattern.split("(?:")[0].strip(), pattern=pattern, rank=0, score=1.0, phrase=False) for label, pattern in FULL_TEXTS]
     rules += [dict(label=label, keyword=keyword, pattern=wording.format(name=name), rank=rank, score=score, phrase=False)
               for rank, score, wording in WORDINGS for label, keyword, name in NAMES]
+    # A name that holds the word "license" itself needs no words around it.
+    rules += [dict(label=label, keyword=keyword, pattern=name, rank=1, score=0.7, phrase=False) for label, keyword, name in NAMES if "license" in name]
     for rule in rules:
-        rule["pattern"] = f" (?:{rule['pattern']})(?= |$)"
+        rule["pattern"] = f" (?:{rule['pattern']})(?= |\z)"
         rule["keyword"] = rule["keyword"].rstrip()
     return sorted(rules, key=lambda rule: rule["rank"])
 

@@ -4,7 +4,8 @@ Each source gets a share of the corpus's words by its weight, at most
 ``max_copies`` times its own size; what a source cannot use goes to the
 others. Within a source, documents are counted by exact length. Whole copies
 of the source come first; the rest of its budget is filled in proportion to
-those counts, and a bounded knapsack closes the last gap. Which documents of a
+those counts, and a bounded knapsack closes the last gap, if need be with
+further copies. Which documents of a
 length are taken follows from a seeded hash, so reruns agree.
 
 Null and empty texts have no words and add none. A null source is a source of
@@ -94,9 +95,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
         group = group.sort_values("size")
         budget = round(target - base * words) if base < max_copies else 0
         some = group[group["size"] > 0]
-        extra = pd.Series(fit_budget(some["size"].to_numpy(), some.n.to_numpy(), budget), index=some.index, dtype="int64")
-        return pd.DataFrame({"origin": group.origin, "size": group["size"], "source_size": words, "target": target, "base": base,
-                             "extra": extra.reindex(group.index, fill_value=0)})
+        taken = pd.Series(fit_budget(some["size"].to_numpy(), some.n.to_numpy() * (max_copies - base), budget), index=some.index, dtype="int64")
+        taken = taken.reindex(group.index, fill_value=0)
+        return pd.DataFrame({"origin": group.origin, "size": group["size"], "source_size": words, "target": target,
+                             "base": base + taken // group.n, "extra": taken % group.n})
 
     fitted = materialize(lengths.groupBy("origin").applyInPandas(fit, "origin string, size long, source_size long, target double, base long, extra long"))
 

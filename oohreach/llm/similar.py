@@ -270,7 +270,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Documents without words all stay.
     """
     classes = similar_classes(docs)
-    first = classes.filter("root is not null").groupBy("root").agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("row_key")).select("row_key")
+    first = classes.filter("root is not null").groupBy("root").agg(F.min_by("row_key", F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("row_key")).select("row_key")
     alone = classes.filter("root is null").select("row_key").distinct()
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), row_key())
     one = rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
