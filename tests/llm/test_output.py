@@ -45,9 +45,9 @@ def test_mix(docs, texts, found):
     assert all(row.source_size == words[row.source] for row in mixed)
     order = sorted(words, key=lambda s: (s is None, s or ""))
     assert [target[s] for s in order] == pytest.approx(mixing.source_targets([words[s] for s in order], [(5, 2, 1)[k % 3] for k in range(len(order))], 3))
-    # A document longer than a source's target cannot be part of it.
+    # A document longer than a source's target cannot be part of it, and repeated rows of up to 400 words are taken together.
     reachable = {s: min(target[s], sum(3 * row.size for row in mixed if row.source == s and row.size <= target[s])) for s in order}
-    assert all(abs(taken[s] - reachable[s]) <= 0.01 * target[s] + 2 for s in order), (taken, target)
+    assert all(abs(taken[s] - reachable[s]) <= 400 for s in order), (taken, target)
     again = mixing.mix_sources(docs.repartition(3)).selectExpr("row.doc_id", "row.source", "size", "source_size", "target", "size * copies as taken")
     assert found(again, *again.columns) == sorted(map(tuple, mixed), key=repr)
 
