@@ -8,7 +8,8 @@
 * Radius calibration: a radius tuned in one dense city over- or
   under-counts exposure elsewhere. Per city, candidate radii are scored by
   the mean reach they give a site, and the smallest radius whose mean reach
-  reaches the home city's at its standard radius is chosen.
+  reaches the home city's at its standard radius is chosen. Where none does,
+  the radius follows from device density: reach grows with density times area.
 """
 
 from __future__ import annotations
@@ -74,7 +75,10 @@ def radius_calibration(final: DataFrame, billboards: DataFrame, cities: DataFram
 
     Sites are placed in a city by its bounding box; density is distinct
     devices per km2 inside the box. One radius join at the largest candidate
-    serves every smaller radius, so the pings are joined once.
+    serves every smaller radius, so the pings are joined once. A city with
+    sites where no candidate reaches the target gets one more row, without a
+    measured reach, for the radius that its density asks for (or twice the
+    largest candidate if no device was seen there).
     """
     # city_bounds is a reference table of one row per city.
     boxes = F.broadcast(cities.select("city", "lat_min", "lat_max", "lon_min", "lon_max", "area_km2"))
@@ -85,7 +89,8 @@ def radius_calibration(final: DataFrame, billboards: DataFrame, cities: DataFram
     placed = sites.join(boxes, on=site_in, how="inner").select("city", "site_uuid", "site_latitude", "site_longitude")
     n_sites = placed.groupBy("city").agg(F.countDistinct("site_uuid").alias("sites"))
 
-    pings = final.select(F.col("id").alias("device_id"), "latitude", "longitude")
+    # A null id is no device.
+    pings = final.where(F.col("id").isNotNull()).select(F.col("id").alias("device_id"), "latitude", "longitude")
     ping_in = (F.col("latitude").between(F.col("lat_min"), F.col("lat_max"))
                & F.col("longitude").between(F.col("lon_min"), F.col("lon_max")))
     density = (pings.join(boxes, on=ping_in, how="inner").groupBy("city", "area_km2")
@@ -116,7 +121,13 @@ def radius_calibration(final: DataFrame, billboards: DataFrame, cities: DataFram
     scored = table.withColumn("_k", F.lit(1)).join(F.broadcast(target), on="_k", how="left").drop("_k").withColumn(
         "meets_target", F.coalesce(F.col("mean_reach") >= F.col("target_mean_reach"), F.lit(False)))
     first_ok = (scored.where("meets_target").groupBy("city").agg(F.min("radius_m").alias("chosen_radius_m")))
-    return scored.join(first_ok, on="city", how="left").select(
-        "city", "radius_m", "sites", F.round("devices_per_km2", 3).alias("devices_per_km2"),
-        F.round("mean_reach", 3).alias("mean_reach"), F.round("target_mean_reach", 3).alias("target_mean_reach"),
-        "meets_target", F.coalesce(F.col("radius_m") == F.col("chosen_radius_m"), F.lit(False)).alias("chosen"))
+    rated = scored.join(first_ok, on="city", how="left").withColumn("chosen", F.coalesce(F.col("radius_m") == F.col("chosen_radius_m"), F.lit(False)))
+    home = table.where(F.col("city") == home_city).select(F.lit(1).alias("_k"), F.col("devices_per_km2").alias("_home")).distinct()
+    from_density = F.ceil(home_radius_m * F.sqrt(F.col("_home") / F.col("devices_per_km2")) / 25) * 25
+    further = (rated.where((F.col("radius_m") == radii[-1]) & F.col("chosen_radius_m").isNull() & (F.col("sites") > 0))
+               .withColumn("_k", F.lit(1)).join(F.broadcast(home), on="_k", how="left")
+               .withColumn("radius_m", F.greatest(F.lit(radii[-1] + 25), F.coalesce(from_density, F.lit(2 * radii[-1]))).cast("int"))
+               .withColumn("mean_reach", F.lit(None).cast("double")).withColumn("chosen", F.lit(True)))
+    columns = ["city", "radius_m", "sites", F.round("devices_per_km2", 3).alias("devices_per_km2"), F.round("mean_reach", 3).alias("mean_reach"),
+               F.round("target_mean_reach", 3).alias("target_mean_reach"), "meets_target", "chosen"]
+    return rated.select(*columns).unionByName(further.select(*columns))

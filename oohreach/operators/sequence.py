@@ -4,14 +4,14 @@ A device's predecessor ping is ``lag`` over the device ordered by time. One
 advertising id (the zeroed id of handsets with tracking off) can hold a large
 share of all rows, so a plain ``Window.partitionBy("id")`` would put that share
 on one task. Devices with more than ``rows_per_device_slice`` timed rows are
-therefore cut into equal time slices:
+therefore cut into time slices that hold about equally many rows:
 
 1. Count rows per device (partial aggregation, skew-safe) and keep the heavy
-   ones. Their number is at most rows / rows_per_device_slice, and it is
-   checked before the table is broadcast.
+   ones. Count their rows per second, and begin a slice whenever the running
+   count has grown by ``rows_per_device_slice``.
 2. Window by (id, slice). Inside a slice ``lag`` gives the predecessor.
 3. The first row of a slice takes the last row of the closest earlier
-   non-empty slice of the same device, found from a table with one row per
+   slice of the same device, found from a table with one row per
    heavy (id, slice) pair.
 
 Rows with a null datetime sort first in their device and are never part of a
@@ -20,68 +20,52 @@ transition, so they are carried through without windowing.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oohreach.config import DEFAULT, Settings
+from oohreach.config import DEFAULT, EARTH_RADIUS_M, Settings
 from oohreach.functions.geo import haversine_m
 from oohreach.functions.timecols import whole_seconds_between
 from oohreach.session import materialize
 
 
-def _heavy_devices(timed: DataFrame, settings: Settings) -> DataFrame:
-    per_slice = settings.rows_per_device_slice
-    heavy = (
-        timed.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("_n"),
-             F.min(F.unix_micros("datetime")).alias("_t0"),
-             F.max(F.unix_micros("datetime")).alias("_t1"))
-        .where(F.col("_n") > per_slice)
-        .select(
-            F.col("id").alias("_hid"),
-            "_t0",
-            "_t1",
-            F.ceil(F.col("_n") / F.lit(per_slice)).cast("long").alias("_slices"),
-        )
-    )
-    return heavy
+# Slices of one device at most; each row is compared with all their starts.
+_MAX_SLICES = 1000
 
 
-def _bounded_broadcast(df: DataFrame, bound: int, settings: Settings) -> DataFrame:
-    """Broadcast a table whose row count is proven to be at most ``bound``; else shuffle-join it."""
-    return F.broadcast(df) if bound <= settings.max_broadcast_rows else df
+def with_slices(timed: DataFrame, settings: Settings) -> DataFrame:
+    """``timed`` with ``_heavy`` and ``_slice``: 0 for most devices, and a number in time order for heavy ones."""
+    # Every slice but a device's last holds ``limit`` rows and more, so the tables that are
+    # broadcast here have about one short entry for each two million rows of the input.
+    limit, second = settings.rows_per_device_slice, F.unix_seconds("datetime")
+    heavy = (timed.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+             .select(F.col("id").alias("_hid"), F.greatest(F.lit(limit), F.ceil(F.col("_n") / _MAX_SLICES)).alias("_rows")))
+    same = F.col("id").eqNullSafe(F.col("_hid"))
+    so_far = F.sum("_n").over(Window.partitionBy("_hid").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1))
+    starts = (timed.join(F.broadcast(heavy), same).groupBy("_hid", "_rows", second.alias("_second")).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_cut", F.floor(F.coalesce(so_far, F.lit(0)) / F.col("_rows")))
+              .groupBy("_hid", "_cut").agg(F.min("_second").alias("_start"))
+              .groupBy("_hid").agg(F.collect_list("_start").alias("_starts")))
+    slice_ = F.size(F.filter("_starts", lambda start: start <= second))
+    return (timed.join(F.broadcast(starts), same, "left").withColumn("_heavy", F.col("_starts").isNotNull())
+            .withColumn("_slice", F.when(F.col("_heavy"), slice_).otherwise(0)).drop("_hid", "_starts"))
 
 
-def with_predecessor(master: DataFrame, settings: Settings = DEFAULT, row_bound: int | None = None) -> DataFrame:
+def with_predecessor(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Master rows with ``prev_datetime``, ``prev_latitude`` and ``prev_longitude``.
 
     The predecessor is the previous row of the same id (a null id is one
     device) in datetime order. Rows with a null datetime and each device's
-    first row get nulls. ``row_bound`` is an upper bound on master's rows
-    (the raw row count will do); it proves how large the heavy-device tables
-    can get before they are broadcast. Without it master is counted.
+    first row get nulls.
     """
     cols = master.columns
     timed = master.where(F.col("datetime").isNotNull())
     untimed = master.where(F.col("datetime").isNull())
 
-    if row_bound is None:
-        row_bound = master.count()
-    # At most row_bound / rows_per_device_slice heavy devices, and twice that many slices.
-    slice_bound = 2 * (row_bound // settings.rows_per_device_slice + 1)
-    heavy = _bounded_broadcast(_heavy_devices(timed, settings), slice_bound, settings)
-    span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    slice_expr = F.least(
-        F.floor((F.unix_micros("datetime") - F.col("_t0")).cast("double") * F.col("_slices") / span),
-        F.col("_slices") - 1,
-    ).cast("long")
-    sliced = (
-        timed.join(heavy, on=F.col("id").eqNullSafe(F.col("_hid")), how="left")
-        .withColumn("_heavy", F.col("_slices").isNotNull())
-        .withColumn("_slice", F.when(F.col("_heavy"), slice_expr).otherwise(F.lit(0).cast("long")))
-        .drop("_hid", "_t0", "_t1", "_slices")
-    )
-
+    sliced = with_slices(timed, settings)
     point = F.struct(F.col("datetime").alias("dt"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     w = Window.partitionBy("id", "_slice").orderBy("datetime")
     lagged = sliced.withColumn("_prev", F.lag(point).over(w))
@@ -98,9 +82,8 @@ def with_predecessor(master: DataFrame, settings: Settings = DEFAULT, row_bound:
         .where(F.col("_carry").isNotNull())
         .select(F.col("id").alias("_bid"), F.col("_slice").alias("_bslice"), "_carry")
     )
-    boundary = _bounded_broadcast(boundary, slice_bound, settings)
     joined = lagged.join(
-        boundary,
+        F.broadcast(boundary),
         on=F.col("id").eqNullSafe(F.col("_bid")) & (F.col("_slice") == F.col("_bslice")),
         how="left",
     )
@@ -134,54 +117,108 @@ def _speed_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def transitions(master: DataFrame, settings: Settings = DEFAULT, row_bound: int | None = None) -> DataFrame:
+def transitions(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One row per master ping with a timed predecessor at least one whole second earlier."""
-    df = _speed_columns(with_predecessor(master, settings, row_bound))
+    df = _speed_columns(with_predecessor(master, settings))
     return df.where(F.col("prev_datetime").isNotNull() & (F.col("time_diff_seconds") > 0)).select(
         "id", "datetime", "prev_datetime", "distance_meters", "time_diff_seconds", "implied_speed_kmh"
     )
 
 
-def speed_flagged(master: DataFrame, settings: Settings = DEFAULT, row_bound: int | None = None) -> DataFrame:
+def speed_flagged(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Master rows plus ``_too_fast``: reached from the predecessor faster than the limit."""
-    df = _speed_columns(with_predecessor(master, settings, row_bound))
+    df = _speed_columns(with_predecessor(master, settings))
     too_fast = F.coalesce(
         (F.col("time_diff_seconds") > 0) & (F.col("implied_speed_kmh") > settings.max_speed_kmh), F.lit(False)
     )
     return df.select(*master.columns, too_fast.alias("_too_fast"))
 
 
-def drop_speed_anomalies(master: DataFrame, settings: Settings = DEFAULT, row_bound: int | None = None) -> DataFrame:
+def drop_speed_anomalies(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Final pings: master minus each row reached too fast from its unfiltered predecessor (one pass)."""
-    return speed_flagged(master, settings, row_bound).where(~F.col("_too_fast")).drop("_too_fast")
+    return speed_flagged(master, settings).where(~F.col("_too_fast")).drop("_too_fast")
 
 
-def iterative_speed_filter(master: DataFrame, settings: Settings = DEFAULT, max_passes: int = 1000) -> DataFrame:
-    """Repeat the one-pass speed filter on its own output until a pass removes nothing.
+_STACK = "id string, _slice int, _place int, _us long, _lat double, _lon double, _pass double"
 
-    A pass can only change a device that lost a row in the pass before, so
-    each pass sets the other devices aside as settled and the next pass reads
-    only the devices still active. Each pass is stored to the checkpoint
-    folder, so lineage stays one pass deep however many passes run.
+
+def _too_fast(earlier: tuple, later: tuple, max_kmh: float) -> bool:
+    """The rule of ``speed_flagged`` for two (microseconds, latitude, longitude) points."""
+    seconds = (later[0] - earlier[0]) // 1_000_000
+    if seconds <= 0 or any(math.isnan(x) for x in (*earlier[1:3], *later[1:3])):
+        return False
+    p1, p2 = math.radians(earlier[1]), math.radians(later[1])
+    a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(later[2] - earlier[2]) / 2) ** 2
+    metres = 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(max(a, 0.0), 1.0)))
+    return metres / 1000 / (seconds / 3600) > max_kmh
+
+
+def removal_passes(points: list[tuple], stack: list[tuple], max_kmh: float) -> list[float]:
+    """For each (microseconds, latitude, longitude) in time order, the pass that removes it; infinite if none does.
+
+    In pass p a point's predecessor is the nearest earlier one that no pass
+    before p removed. ``stack`` holds the earlier points that can still be
+    one, each removed later than all that follow it, and is kept up to date.
+    """
+    passes = []
+    for point in points:
+        removed, gone = math.inf, 0.0
+        for earlier in reversed(stack):
+            if _too_fast(earlier, point, max_kmh):
+                removed = gone + 1
+                break
+            gone = earlier[3]
+        while stack and stack[-1][3] <= removed:
+            stack.pop()
+        stack.append((*point, removed))
+        passes.append(removed)
+    return passes
+
+
+def iterative_speed_filter(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The rows left when the one-pass speed filter is repeated until a pass removes nothing.
+
+    One scan of a device in time order finds for every row the pass that
+    removes it. Only devices that lose a row in the first pass are scanned.
+    The slices of a heavy device are scanned side by side, each from the stack
+    that the slice before it left, until no stack changes.
     """
-    current = materialize(master)
-    bound = current.count()
-    settled: list[DataFrame] = []
-    for _ in range(max_passes):
-        flagged = materialize(speed_flagged(current, settings, bound))
-        active = flagged.where(F.col("_too_fast")).select(F.col("id").alias("_aid")).distinct()
-        if active.limit(1).count() == 0:
-            settled.append(flagged.drop("_too_fast"))
-            out = settled[0]
-            for part in settled[1:]:
-                out = out.unionByName(part)
-            return out
-        is_active = F.col("id").eqNullSafe(F.col("_aid"))
-        settled.append(materialize(flagged.join(active, on=is_active, how="left_anti").drop("_too_fast")))
-        current = materialize(
-            flagged.join(active, on=is_active, how="left_semi").where(~F.col("_too_fast")).drop("_too_fast"))
-        bound = current.count()
-    raise RuntimeError(f"speed filter did not settle within {max_passes} passes")
+    flagged = materialize(speed_flagged(master, settings))
+    active = flagged.where("_too_fast").select(F.col("id").alias("_aid")).distinct()
+    same, timed = F.col("id").eqNullSafe(F.col("_aid")), F.col("datetime").isNotNull()
+    rows = flagged.drop("_too_fast")
+    settled = rows.where(timed).join(active, same, "left_anti").unionByName(rows.where(~timed))
+    sliced = materialize(with_slices(rows.where(timed).join(active, same, "left_semi"), settings).withColumn("_us", F.unix_micros("datetime")))
+    limit, key, columns = settings.max_speed_kmh, ["id", "_slice"], master.columns
+
+    def scan(group: pd.DataFrame, before: pd.DataFrame) -> tuple[pd.DataFrame, list[float], list[tuple]]:
+        group = group.sort_values("_us")
+        stack = list(before.sort_values("_place")[["_us", "_lat", "_lon", "_pass"]].itertuples(index=False, name=None))
+        return group, removal_passes(list(zip(group["_us"], group["latitude"], group["longitude"], strict=True)), stack, limit), stack
+
+    def left_stack(group: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        if group.empty:
+            return pd.DataFrame(columns=["id", "_slice", "_place", "_us", "_lat", "_lon", "_pass"])
+        group, _, stack = scan(group, before)
+        out = pd.DataFrame(stack, columns=["_us", "_lat", "_lon", "_pass"])
+        return out.assign(id=group["id"].iloc[0], _slice=group["_slice"].iloc[0], _place=range(len(out)))[["id", "_slice", "_place", "_us", "_lat", "_lon", "_pass"]]
+
+    def kept(group: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        group, passes, _ = scan(group, before)
+        return group.loc[[math.isinf(x) for x in passes], columns]
+
+    stacks, before = master.sparkSession.createDataFrame([], _STACK), None
+    heavy = sliced.where("_heavy")
+    while not heavy.isEmpty():
+        left = heavy.groupBy(*key).cogroup(stacks.groupBy(*key)).applyInPandas(left_stack, _STACK)
+        stacks = materialize(left.withColumn("_slice", F.col("_slice") + 1))
+        now = stacks.agg(F.sum(F.xxhash64(*stacks.columns).cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    scanned = sliced.groupBy(*key).cogroup(stacks.join(sliced.select(*key).distinct().withColumnsRenamed({"id": "_i", "_slice": "_s"}),
+                                                       F.col("id").eqNullSafe(F.col("_i")) & (F.col("_slice") == F.col("_s")), "left_semi").groupBy(*key))
+    return settled.select(*columns).unionByName(scanned.applyInPandas(kept, master.schema))
 
 
 def fastest_transitions(trans: DataFrame, k: int = 100) -> DataFrame:

@@ -1,10 +1,9 @@
 """One function per report, each taking (spark, data_dir) and returning a lazy DataFrame.
 
 ``data_dir`` holds the input tables ``pings``, ``billboards``, ``ping_batches``
-and ``city_bounds``. Every job derives what it needs from the raw tables in
-one plan (master, final, proximity...), so Catalyst sees the whole lineage:
-filters and projections reach the Parquet scans and identical sub-plans share
-their shuffles. Nothing is collected to the driver.
+and ``city_bounds``. Tables that many jobs need (master, final, proximity...)
+are stored once for each state of the input and read back, so filters and
+projections reach their Parquet scans too. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -51,9 +50,8 @@ class Inputs:
         return self._get("cities", lambda: tables.read_city_bounds(self.spark, self.dir))
 
     @property
-    def raw_rows(self) -> int:
-        # Upper bound on master's rows; proves the size of the heavy-device tables.
-        return self._get("raw_rows", lambda: self.raw.count())
+    def stored(self) -> refresh.StoredTables:
+        return self._get("stored", lambda: refresh.StoredTables(self.spark, self.dir, self.s))
 
     @property
     def deduped(self) -> DataFrame:
@@ -65,26 +63,26 @@ class Inputs:
 
     @property
     def master(self) -> DataFrame:
-        return self._get("master", lambda: cleaning.reconcile(self.raw, self.s))
+        return self._get("master", lambda: self.stored.read("master"))
 
     @property
     def transitions(self) -> DataFrame:
-        return self._get("transitions", lambda: sequence.transitions(self.master, self.s, self.raw_rows))
+        return self._get("transitions", lambda: sequence.transitions(self.master, self.s))
 
     @property
     def final(self) -> DataFrame:
-        return self._get("final", lambda: sequence.drop_speed_anomalies(self.master, self.s, self.raw_rows))
+        return self._get("final", lambda: self.stored.read("final"))
 
     @property
     def grid(self) -> DataFrame:
-        return self._get("grid", lambda: mobility.grid_density(self.master, self.s))
+        return self._get("grid", lambda: self.stored.read("grid"))
 
     @property
     def prox(self) -> DataFrame:
-        return self._get("prox", lambda: exposure.proximity(self.final, self.sites, self.s))
+        return self._get("prox", lambda: self.stored.read("proximity"))
 
     def summary(self, radius: int) -> DataFrame:
-        return self._get(f"summary{radius}", lambda: exposure.summary(self.prox, radius))
+        return self._get(f"summary{radius}", lambda: self.stored.read(f"summary_{radius}m"))
 
     @property
     def summary_main(self) -> DataFrame:
@@ -97,7 +95,7 @@ class Inputs:
 
     @property
     def gaps(self) -> DataFrame:
-        return self._get("gaps", lambda: gaps.opportunity_gap(self.grid, self.sites, self.s))
+        return self._get("gaps", lambda: self.stored.read("gaps"))
 
     @property
     def per_device(self) -> DataFrame:
@@ -138,8 +136,8 @@ def site_catalog(spark, data_dir):
 
 
 def table_profile(spark, data_dir):
-    i = Inputs(spark, data_dir)
-    return quality.table_profile({"pings": i.raw, "billboards": i.sites})
+    """Columns and row counts of the tables exactly as they are stored."""
+    return quality.table_profile({name: spark.read.parquet(tables.table_path(data_dir, name)) for name in ("pings", "billboards")})
 
 
 # ---------------------------------------------------------------- profiling
@@ -214,7 +212,7 @@ def drop_large_drift(spark, data_dir):
 
 
 def reconcile_pings(spark, data_dir):
-    return Inputs(spark, data_dir).master
+    return Inputs(spark, data_dir).stored.replace("master")
 
 
 def ping_transitions(spark, data_dir):
@@ -234,12 +232,12 @@ def speed_anomalies(spark, data_dir):
 
 
 def drop_speed_anomalies(spark, data_dir):
-    return Inputs(spark, data_dir).final
+    return Inputs(spark, data_dir).stored.replace("final")
 
 
 def cleaning_audit(spark, data_dir):
     i = Inputs(spark, data_dir)
-    flagged = sequence.speed_flagged(i.master, i.s, i.raw_rows)
+    flagged = sequence.speed_flagged(i.master, i.s)
     return flagged.agg(F.count(F.lit(1)).alias("before_count"),
                        F.count_if(~F.col("_too_fast")).alias("after_count"))
 
@@ -285,7 +283,7 @@ def approx_hourly_unique_devices(spark, data_dir):
 
 
 def grid_density(spark, data_dir):
-    return Inputs(spark, data_dir).grid
+    return Inputs(spark, data_dir).stored.replace("grid")
 
 
 def densest_cells(spark, data_dir):
@@ -330,15 +328,15 @@ def speed_histogram(spark, data_dir):
 
 # ---------------------------------------------------------------- exposure
 def exposure_proximity(spark, data_dir):
-    return Inputs(spark, data_dir).prox
+    return Inputs(spark, data_dir).stored.replace("proximity")
 
 
 def exposure_summary_100m(spark, data_dir):
-    return Inputs(spark, data_dir).summary(100)
+    return Inputs(spark, data_dir).stored.replace("summary_100m")
 
 
 def exposure_summary_50m(spark, data_dir):
-    return Inputs(spark, data_dir).summary(50)
+    return Inputs(spark, data_dir).stored.replace("summary_50m")
 
 
 def radius_sensitivity(spark, data_dir):
@@ -468,7 +466,7 @@ def top_sites_at_hour(spark, data_dir):
 
 # ---------------------------------------------------------------- gaps
 def opportunity_gap(spark, data_dir):
-    return Inputs(spark, data_dir).gaps
+    return Inputs(spark, data_dir).stored.replace("gaps")
 
 
 def top_gap_zones(spark, data_dir):

@@ -1,92 +1,98 @@
-"""Rebuild the seven stored exposure tables from raw pings and billboards, restartably.
-
-Tables are written in dependency order, each from the stored copy of the one
-before it, so every step starts from stored rows rather than recomputing the
-whole lineage (and an executor lost late in the run recomputes one step only).
-
-Each run writes into its own folder ``<out>/runs/<run_id>/<table>``. A table
-counts as written when Spark's commit marker ``_SUCCESS`` is present; a restart
-with the same run id skips those and overwrites any partial table whole. When
-all seven are written the run is published by writing ``<out>/published/<run_id>``;
-readers take the newest published run, so they never see a partial table or
-a mix of two runs.
+"""The seven stored exposure tables: kept for reuse, replaced one by one, or rebuilt together.
+
+``StoredTables`` keeps tables under a folder that is named for the exact input
+files and settings. Jobs that need a table read its stored copy, and build it
+only if this input has none, so a table is never made from older input.
+
+``refresh`` rebuilds all seven in dependency order as one run and publishes
+them together. A stopped run is resumed only if its input is unchanged.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oohreach import __version__
 from oohreach.config import DEFAULT, Settings
 from oohreach.operators import cleaning, exposure, gaps, mobility, sequence
-from oohreach.sources.ingest import path_exists
-from oohreach.sources.tables import read_billboards, read_pings
+from oohreach.session import job_dir
+from oohreach.sources import versions
+from oohreach.sources.tables import read_billboards, read_pings, table_path
 
 TABLE_ORDER = ["master", "final", "grid", "proximity", "summary_50m", "summary_100m", "gaps"]
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+def build_table(name: str, spark: SparkSession, data_dir: str, stored: Callable[[str], DataFrame], settings: Settings) -> DataFrame:
+    """One of the seven tables, from the raw tables and those before it."""
+    builders = {
+        "master": lambda: cleaning.reconcile(read_pings(spark, data_dir), settings),
+        "final": lambda: sequence.drop_speed_anomalies(stored("master"), settings),
+        "grid": lambda: mobility.grid_density(stored("master"), settings),
+        "proximity": lambda: exposure.proximity(stored("final"), read_billboards(spark, data_dir), settings),
+        "summary_50m": lambda: exposure.summary(stored("proximity"), 50),
+        "summary_100m": lambda: exposure.summary(stored("proximity"), 100),
+        "gaps": lambda: gaps.opportunity_gap(stored("grid"), read_billboards(spark, data_dir), settings),
+    }
+    return builders[name]()
+
+
+def input_identity(spark: SparkSession, data_dir: str, settings: Settings) -> str:
+    return versions.identity_of(spark, [table_path(data_dir, x) for x in ("pings", "billboards")], settings, __version__)
+
+
+class StoredTables:
+    """The stored tables that belong to the present input of ``data_dir``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT):
+        self.spark, self.data_dir, self.settings = spark, data_dir, settings
+        self.folder = job_dir(spark, data_dir, f"tables-{input_identity(spark, data_dir, settings)}")
+
+    def read(self, name: str) -> DataFrame:
+        """The stored copy of a table; made first if there is none."""
+        path = versions.newest(self.spark, f"{self.folder}/{name}")
+        return self.spark.read.parquet(path) if path else self.replace(name)
+
+    def replace(self, name: str) -> DataFrame:
+        """Build a table anew and put it in place of its earlier copy."""
+        return versions.replace(build_table(name, self.spark, self.data_dir, self.read, self.settings), f"{self.folder}/{name}")
 
 
 def latest_published(spark: SparkSession, out_dir: str) -> str | None:
-    """Run id of the newest fully written run, or None."""
-    done = [d for d in _list_dirs(spark, f"{out_dir}/published")
-            if path_exists(spark, f"{out_dir}/published/{d}/_SUCCESS")]
+    """Name of the newest fully written run, or None."""
+    done = [run for run in versions.list_folders(spark, f"{out_dir}/published") if versions.newest(spark, f"{out_dir}/published/{run}")]
     return done[-1] if done else None
 
 
 def read_table(spark: SparkSession, out_dir: str, name: str, run_id: str | None = None) -> DataFrame:
     """A stored table of the newest published run (or of ``run_id``)."""
     run_id = run_id or latest_published(spark, out_dir)
-    if run_id is None:
+    path = run_id and versions.newest(spark, f"{out_dir}/runs/{run_id}/{name}")
+    if not path:
         raise FileNotFoundError(f"no published run under {out_dir}")
-    return spark.read.parquet(f"{out_dir}/runs/{run_id}/{name}")
-
+    return spark.read.parquet(path)
 
-def _unfinished_run(spark: SparkSession, out_dir: str) -> str | None:
-    published = set(_list_dirs(spark, f"{out_dir}/published"))
-    pending = [r for r in _list_dirs(spark, f"{out_dir}/runs") if r not in published]
-    return pending[-1] if pending else None
 
+def refresh(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Write all seven tables as one run and publish it; return (table_name, row_count).
 
-def refresh(spark: SparkSession, data_dir: str, out_dir: str, run_id: str | None = None,
-            settings: Settings = DEFAULT) -> DataFrame:
-    """Write all seven tables for one run and publish it; return (table_name, row_count).
-
-    Without ``run_id`` the newest unpublished run is resumed, or a new one started.
+    The newest unpublished run goes on if it was made from the same input.
     """
-    run_id = run_id or _unfinished_run(spark, out_dir) or time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    identity, published = input_identity(spark, data_dir, settings), versions.list_folders(spark, f"{out_dir}/published")
+    pending = [run for run in versions.list_folders(spark, f"{out_dir}/runs") if run not in published and run.endswith(identity)]
+    run_id = pending[-1] if pending else f"{versions.new_name()}-{identity}"
     base = f"{out_dir}/runs/{run_id}"
-    sites = read_billboards(spark, data_dir)
 
     def stored(name: str) -> DataFrame:
-        return spark.read.parquet(f"{base}/{name}")
+        return spark.read.parquet(versions.newest(spark, f"{base}/{name}"))
 
-    builders = {
-        "master": lambda: cleaning.reconcile(read_pings(spark, data_dir), settings),
-        "final": lambda: sequence.drop_speed_anomalies(stored("master"), settings),
-        "grid": lambda: mobility.grid_density(stored("master"), settings),
-        "proximity": lambda: exposure.proximity(stored("final"), sites, settings),
-        "summary_50m": lambda: exposure.summary(stored("proximity"), 50),
-        "summary_100m": lambda: exposure.summary(stored("proximity"), 100),
-        "gaps": lambda: gaps.opportunity_gap(stored("grid"), sites, settings),
-    }
     for name in TABLE_ORDER:
-        if not path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            builders[name]().write.mode("overwrite").parquet(f"{base}/{name}")
-    counts = [stored(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-              for n in TABLE_ORDER]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    if not path_exists(spark, f"{out_dir}/published/{run_id}/_SUCCESS"):
-        out.write.mode("overwrite").parquet(f"{out_dir}/published/{run_id}")
-    return spark.read.parquet(f"{out_dir}/published/{run_id}")
+        if not versions.newest(spark, f"{base}/{name}"):
+            versions.replace(build_table(name, spark, data_dir, stored, settings), f"{base}/{name}")
+    out = None
+    for name in TABLE_ORDER:
+        count = stored(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = count if out is None else out.unionByName(count)
+    return versions.replace(out, f"{out_dir}/published/{run_id}")

@@ -158,11 +158,11 @@ def site_hourly_windows(stream: DataFrame, batches: DataFrame, billboards: DataF
                         settings: Settings = DEFAULT, radius_m: float = 100.0) -> DataFrame:
     """Closed (site, hour) windows with impressions and distinct devices, each emitted once.
 
-    The watermark follows ``delivered_at``; deliveries arrive in order, so no
-    counted row is ever behind it. Per window the state holds the count and
+    The watermark stays just behind ``delivered_at``, so the rows of a delivery
+    that spans several triggers or runs are all counted; deliveries arrive in order. Per window the state holds the count and
     the distinct device ids seen so far.
     """
-    pairs = counted_pairs(stream, batches, billboards, settings, radius_m).withWatermark("delivered_at", "0 seconds")
+    pairs = counted_pairs(stream, batches, billboards, settings, radius_m).withWatermark("delivered_at", "1 millisecond")
     return pairs.groupBy(*WINDOW_KEY).applyInPandasWithState(
         _window_state_fn(settings.window_close_hours * _HOUR_MS), WINDOW_SCHEMA, _STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
