@@ -124,7 +124,7 @@ def license_rules() -> list[dict]:
     # A name that holds the word "license" itself needs no words around it.
     rules += [dict(label=label, keyword=keyword, pattern=name, rank=1, score=0.7, phrase=False) for label, keyword, name in NAMES if "license" in name]
     for rule in rules:
-        rule["pattern"] = f" (?:{rule['pattern']})(?= |\z)"
+        rule["pattern"] = f" (?:{rule['pattern']})(?= |\\z)"
         rule["keyword"] = rule["keyword"].rstrip()
     return sorted(rules, key=lambda rule: rule["rank"])
 
