@@ -27,13 +27,15 @@ def located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or not uri.startswith("file:") else uri.replace("file:", "file://", 1))
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, frame: Frame, partitions: int) -> DataFrame:
-    """Encode ``docs`` (doc_id, text) and write them in ascending doc_id order; return the stored index.
+def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, frame: Frame, partitions: int | None) -> DataFrame:
+    """Encode ``docs`` (doc_id, text) and write them to ``partitions`` files in ascending doc_id order; return the stored index.
+
+    Without ``partitions`` every partition of ``docs`` is written as it stands, in no order of ids and without a shuffle.
 
     The index has one row per document: file, place in the file (row, offset
     in bytes and length in bytes), doc_id and n_tokens. It is kept as a
-    Parquet table beside the files. File names sort in doc_id order. Rows with
-    equal ids follow each other, ordered by text; null ids come first.
+    Parquet table beside the files. File names sort as the documents do. In
+    ordered files rows with equal ids are ordered by text; null ids come first.
     """
     run = uuid.uuid4().hex[:12]
     data = f"{folder.rstrip('/')}/tokens-{run}"
@@ -58,7 +60,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
                 row, offset = row + n, offset + len(raw)
         store.move(part, f"{top}/{name}")
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
-    index = ordered.mapInArrow(write, "file string, row long, offset long, length long, doc_id long, n_tokens long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if partitions:
+        rows = rows.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
+    index = rows.mapInArrow(write, "file string, row long, offset long, length long, doc_id long, n_tokens long")
     index.write.parquet(f"{data}-index")
     return index.sparkSession.read.parquet(f"{data}-index").withColumn("folder", F.lit(data))

@@ -104,7 +104,12 @@ def test_separators_count_documents_across_files(spark, tmp_path):
     assert [tuple(row) for row in counts] == [(0, 0, 3), (1, 3, 4), (2, 7, 1), (3, 8, 2), (4, 10, 2)]
 
 
-def test_flat_files_count_like_the_encoder(spark, table, texts, tokenizer_file, tmp_path):
-    index = write_token_files(table(texts), tokenizer_file, 50256, str(tmp_path), lambda ids, counts, keys: (ids.astype("<u2").tobytes(), counts * 2), 4)
+@pytest.mark.parametrize("partitions", [4, None])
+def test_flat_files_count_like_the_encoder(spark, table, texts, tokenizer_file, tmp_path, partitions):
+    index = write_token_files(table(texts), tokenizer_file, 50256, str(tmp_path), lambda ids, counts, keys: (ids.astype("<u2").tobytes(), counts * 2), partitions)
     counts = count_document_tokens(spark, index.first().folder, 50256).orderBy("start").collect()
-    assert [(row.start, row.n_tokens) for row in counts] == [x[1:3] for x in encoded(texts, tokenizer_file, 50256)]
+    want = [x[1:3] for x in encoded(texts, tokenizer_file, 50256)]
+    if partitions:
+        assert [(row.start, row.n_tokens) for row in counts] == want
+    else:
+        assert sorted(row.n_tokens for row in counts) == sorted(n for _, n in want)
