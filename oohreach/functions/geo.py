@@ -54,11 +54,6 @@ def degrees_for_metres(metres: float, radius_m: float = EARTH_RADIUS_M) -> float
     return math.degrees(metres / radius_m)
 
 
-def round_half_away(c, decimals: int) -> Column:
-    """Round a double half away from zero (Spark's ``round`` is HALF_UP on decimals)."""
-    return F.round(_col(c), decimals)
-
-
 def grid_label(c, decimals: int) -> Column:
     """Reporting-grid label: the coordinate rounded, half away from zero."""
     return F.round(_col(c), decimals)

@@ -12,16 +12,6 @@ from oohreach.operators.spatial import broadcast_checked
 _HOUR_US = 3_600_000_000
 
 
-def load_check(batches: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per manifest row, the loaded row count against the declared one."""
-    loaded = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("loaded_rows"))
-    return batches.join(loaded, on="batch_id", how="left").select(
-        "batch_id", "provider", "file_name", "declared_rows",
-        F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"),
-        (F.coalesce("loaded_rows", F.lit(0)) == F.col("declared_rows")).alias("count_matches"),
-    )
-
-
 def _manifest(batches: DataFrame, settings: Settings, cols: list[str]) -> DataFrame:
     # One row per delivery; the manifest grows slowly (about 120 deliveries per unit of scale).
     return broadcast_checked(batches.select(*cols), settings.max_broadcast_rows, what="delivery manifest")
