@@ -52,10 +52,8 @@ class Settings:
     # Scale controls. A device with more rows than this is split into time
     # slices so that no single task holds a whole hot device.
     rows_per_device_slice: int = 2_000_000
-    # Largest number of rows any side may have to be broadcast.
-    max_broadcast_rows: int = 5_000_000
-    # Nearest-site search rings in metres before the exhaustive fallback.
-    nearest_search_radii_m: tuple[float, ...] = (2_000.0, 20_000.0)
+    # Largest number of rows any side may have to be broadcast: about 100 MB of sites with long names.
+    max_broadcast_rows: int = 200_000
 
 
 DEFAULT = Settings()

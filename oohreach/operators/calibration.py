@@ -131,3 +131,30 @@ def radius_calibration(final: DataFrame, billboards: DataFrame, cities: DataFram
     columns = ["city", "radius_m", "sites", F.round("devices_per_km2", 3).alias("devices_per_km2"), F.round("mean_reach", 3).alias("mean_reach"),
                F.round("target_mean_reach", 3).alias("target_mean_reach"), "meets_target", "chosen"]
     return rated.select(*columns).unionByName(further.select(*columns))
+
+
+def multi_provider_site_reach(prox: DataFrame, raw: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per site, devices seen by any provider and an estimate (bias-corrected Chao2) that adds those none saw.
+
+    A provider saw a device at a site if it delivered a ping of that device
+    with the time of one of the site's rows. Sites that no provider's device
+    came near have zeros.
+    """
+    site = ["billboard_id", "billboard_name"]
+    visits = prox.where("device_id is not null").select(*site, "device_id", "datetime").distinct()
+    sent = (raw.where("id is not null").join(batches.select("batch_id", "provider"), "batch_id")
+            .select("id", F.col("datetime").alias("sent_datetime"), "provider").distinct())
+    # The time is part of the key, so an id that many handsets share spreads over many tasks.
+    seen = visits.join(sent, (F.col("device_id") == F.col("id")) & F.col("datetime").eqNullSafe(F.col("sent_datetime"))).select(*site, "device_id", "provider").distinct()
+    by_device = seen.groupBy(*site, "device_id").agg(F.count(F.lit(1)).alias("providers"))
+    by_provider = seen.groupBy(*site, "provider").agg(F.count(F.lit(1)).alias("devices"))
+    none = F.lit(None).cast("long")
+    rows = (prox.select(*site).distinct().select(*site, none.alias("providers"), none.alias("devices"))
+            .union(by_device.select(*site, "providers", none)).union(by_provider.select(*site, none, "devices")))
+    counts = rows.groupBy(*site).agg(
+        F.count("providers").alias("observed_reach"), F.coalesce(F.max("devices"), F.lit(0)).cast("long").alias("best_single_reach"),
+        F.count_if(F.col("providers") == 1).alias("seen_by_one"), F.count_if(F.col("providers") == 2).alias("seen_by_two"))
+    m, one, two = F.greatest("m", F.lit(1)), F.col("seen_by_one"), F.col("seen_by_two")
+    return counts.crossJoin(batches.agg(F.count_distinct("provider").alias("m"))).select(
+        *site, "observed_reach", "best_single_reach", "seen_by_one", "seen_by_two",
+        (F.col("observed_reach") + (m - 1) / m * one * (one - 1) / (2 * (two + 1))).alias("estimated_reach"))

@@ -145,7 +145,7 @@ def site_hourly_exposure(prox: DataFrame, radius_m: int = 100) -> DataFrame:
 def site_hourly_classified(hourly: DataFrame, quads_main: DataFrame) -> DataFrame:
     """Attach each site's whole-period class, joined on billboard_id alone (null matches null)."""
     classes = quads_main.select(F.col("billboard_id").alias("_cid"), "classification")
-    return hourly.join(F.broadcast(classes), on=F.col("billboard_id").eqNullSafe(F.col("_cid")), how="left").drop(
+    return hourly.join(classes, on=F.col("billboard_id").eqNullSafe(F.col("_cid")), how="left").drop(
         "_cid")
 
 
@@ -204,7 +204,7 @@ def class_network_reach(prox: DataFrame, quads_main: DataFrame, radius_m: int =
     classes = quads_main.select(*[F.col(c).alias(f"_q_{c}") for c in SITE_KEY], "classification")
     cond = F.col("billboard_id").eqNullSafe(F.col("_q_billboard_id")) & F.col("billboard_name").eqNullSafe(
         F.col("_q_billboard_name"))
-    sel = prox.where(F.col(f"within_{radius_m}m")).join(F.broadcast(classes), on=cond, how="inner")
+    sel = prox.where(F.col(f"within_{radius_m}m")).join(classes, on=cond, how="inner")
     flows = sel.groupBy("classification").agg(
         F.count(F.lit(1)).alias("impressions"), F.count_distinct("device_id").alias("reach"))
     sizes = quads_main.groupBy("classification").agg(F.count(F.lit(1)).alias("n_sites"))

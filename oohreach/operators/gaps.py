@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oohreach.config import DEFAULT, Settings
@@ -22,7 +22,7 @@ def opportunity_gap(grid: DataFrame, billboards: DataFrame, settings: Settings =
     """
     sites = billboards.select(F.col("latitude").alias("site_latitude"), F.col("longitude").alias("site_longitude"))
     cells = grid.select(*GRID_KEY).where(F.col("grid_lat").isNotNull() & F.col("grid_long").isNotNull())
-    near = nearest_distance(cells, GRID_KEY, sites, "grid_lat", "grid_long", settings=settings).withColumnRenamed(
+    near = nearest_distance(cells, GRID_KEY, sites, "grid_lat", "grid_long").withColumnRenamed(
         "distance_meters", "distance_to_nearest_billboard")
     near = near.select(*[F.col(c).alias(f"_n_{c}") for c in GRID_KEY], "distance_to_nearest_billboard")
     cond = (F.col("grid_lat") == F.col("_n_grid_lat")) & (F.col("grid_long") == F.col("_n_grid_long"))
@@ -46,12 +46,15 @@ def gap_summary(gaps: DataFrame) -> DataFrame:
     return agg.withColumn("pct_gap_zones", rounded_ratio("total_gap_zones", "total_grid_zones", 2, scale=100))
 
 
-def gap_distance_bands(top: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def distance_band(settings: Settings = DEFAULT) -> Column:
     d = F.col("distance_to_nearest_billboard")
-    band = (F.when(d <= settings.near_field_max_m, "Near-field (500-1500m)")
+    return (F.when(d <= settings.near_field_max_m, "Near-field (500-1500m)")
             .when(d > settings.mid_range_max_m, "Far-field (>3000m)")
             .otherwise("Mid-range (1500-3000m)"))
-    return top.select(*GAP_COLUMNS, band.alias("gap_category"))
+
+
+def gap_distance_bands(top: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    return top.select(*GAP_COLUMNS, distance_band(settings).alias("gap_category"))
 
 
 def map_layers(grid: DataFrame, billboards: DataFrame, top: DataFrame, k: int = 1500) -> DataFrame:

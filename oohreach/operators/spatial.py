@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oohreach.config import DEFAULT, EARTH_RADIUS_M, Settings
@@ -125,37 +125,55 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float | str,
     )
 
 
+# Cubes of the nearest-site search have edges of 2 ** -level Earth radii: from 1,600 km down to 390 m.
+CUBE_LEVELS = (2, 5, 8, 11, 14)
+
+
+def _cube(lat: str, lon: str) -> Column:
+    """The finest cube that holds a point of the unit sphere."""
+    phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
+    axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+    return F.struct(*[F.floor((v + 1.0) * 2.0 ** CUBE_LEVELS[-1]).cast("int").alias(k) for k, v in axes.items()])
+
+
+def _around(cube: str, level: int) -> Column:
+    """The cube of a coarser level that holds ``cube``; level -2 has one cube for the whole sphere."""
+    return F.struct(*[F.shiftright(F.col(f"{cube}.{k}"), CUBE_LEVELS[-1] - level).alias(k) for k in "xyz"])
+
+
 def nearest_distance(points: DataFrame, key_cols: list[str], sites: DataFrame,
                      point_lat: str, point_lon: str, site_lat: str = "site_latitude",
-                     site_lon: str = "site_longitude", settings: Settings = DEFAULT) -> DataFrame:
+                     site_lon: str = "site_longitude") -> DataFrame:
     """Distance from each distinct point key to its nearest site, with no search limit.
 
-    Searches rings of growing radius with ``within_radius``: a point with any
-    site inside a ring has its nearest site inside it too. Points left after
-    the last ring (far from every site) are compared with every site, with
-    the smaller side broadcast. Returns ``key_cols`` + ``distance_meters`` for
-    points that have a usable site; points with null coordinates are absent.
+    Points and sites are put in nested cubes around the unit sphere. From the
+    coarsest level on, each cube of points keeps only the cubes of sites that
+    can hold a nearest site: those whose centre is at most two cube diagonals
+    farther than the nearest one. So no point meets all sites, however far
+    away they are. Returns ``key_cols`` + ``distance_meters`` for points that
+    have a usable site; points with null coordinates are absent.
     """
-    usable_sites = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull()).select(site_lat, site_lon)
-    remaining = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()).select(
-        *key_cols, point_lat, point_lon)
-    found = []
-    for r in settings.nearest_search_radii_m:
-        pairs = within_radius(remaining, usable_sites, r, point_lat, point_lon, site_lat, site_lon,
-                              settings=settings)
-        best = pairs.groupBy(*key_cols).agg(F.min("distance_meters").alias("distance_meters"))
-        found.append(best)
-        remaining = remaining.join(best.select(*key_cols), on=key_cols, how="left_anti")
-    if usable_sites.count() <= settings.max_broadcast_rows:
-        cross = remaining.crossJoin(F.broadcast(usable_sites))
-        rest = cross.groupBy(*key_cols).agg(
-            F.min(haversine_m(site_lat, site_lon, point_lat, point_lon)).alias("distance_meters"))
-    else:
-        # Half the circumference reaches every point: a shuffled search over coarse cells.
-        pairs = within_radius(remaining, usable_sites, math.pi * EARTH_RADIUS_M, point_lat, point_lon,
-                              site_lat, site_lon, settings=settings)
-        rest = pairs.groupBy(*key_cols).agg(F.min("distance_meters").alias("distance_meters"))
-    out = rest
-    for f in found:
-        out = out.unionByName(f)
-    return out
+    usable = sites.select(site_lat, site_lon).dropna().distinct().withColumn("_site", _cube(site_lat, site_lon))
+    placed = points.select(*key_cols, F.col(point_lat).alias("_lat"), F.col(point_lon).alias("_lon")).dropna(
+        subset=["_lat", "_lon"]).withColumn("_point", _cube("_lat", "_lon"))
+    point_cubes, site_cubes = placed.select("_point").distinct(), usable.select("_site").distinct()
+
+    gap = F.sqrt(sum(F.pow((F.col(f"_point.{k}") - F.col(f"_site.{k}")).cast("double"), 2.0) for k in "xyz"))
+    nearest = F.min("_gap").over(Window.partitionBy("_point"))
+    pairs, outer = None, -2
+    for level in CUBE_LEVELS:
+        inner_points = point_cubes.select(_around("_point", level).alias("_point")).distinct()
+        inner_sites = site_cubes.select(_around("_site", level).alias("_site")).distinct()
+        up = level - outer
+        inner_points = inner_points.withColumn("_in_point", F.struct(*[F.shiftright(f"_point.{k}", up).alias(k) for k in "xyz"]))
+        inner_sites = inner_sites.withColumn("_in_site", F.struct(*[F.shiftright(f"_site.{k}", up).alias(k) for k in "xyz"]))
+        if pairs is None:
+            met = inner_points.join(inner_sites, F.col("_in_point") == F.col("_in_site"))
+        else:
+            met = (pairs.select(F.col("_point").alias("_in_point"), F.col("_site").alias("_in_site"))
+                   .join(inner_points, "_in_point").join(inner_sites, "_in_site"))
+        pairs = (met.select("_point", "_site", gap.alias("_gap")).withColumn("_nearest", nearest)
+                 .where(F.col("_gap") <= F.col("_nearest") + 2 * math.sqrt(3) + 1e-6).select("_point", "_site"))
+        outer = level
+    return placed.join(pairs, "_point").join(usable, "_site").groupBy(*key_cols).agg(
+        F.min(haversine_m(site_lat, site_lon, "_lat", "_lon")).alias("distance_meters"))

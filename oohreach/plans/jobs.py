@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oohreach.config import DEFAULT, Settings
-from oohreach.operators import calibration, cleaning, delivery, diagnostics, exposure, gaps, mobility, quality, sequence
+from oohreach.operators import calibration, cleaning, delivery, diagnostics, exposure, gaps, mobility, planning, quality, sequence
 from oohreach.operators.spatial import within_radius
 from oohreach.plans import refresh
 from oohreach.session import job_dir
@@ -121,9 +121,10 @@ def ingest_pings(spark, data_dir):
 
 
 def load_new_batches(spark, data_dir):
-    """Load deliveries not yet loaded, a few per run, until all are in; return the raw table."""
-    return ingest.load_all_new(spark, data_dir, job_dir(spark, data_dir, "raw_incremental"),
-                               job_dir(spark, data_dir, "raw_incremental_ledger"))
+    """Load the deliveries not yet loaded and return the raw table."""
+    raw_dir = job_dir(spark, data_dir, "raw_incremental")
+    ingest.load_new_deliveries(spark, data_dir, raw_dir)
+    return ingest.raw_table(spark, raw_dir)
 
 
 def exposure_refresh(spark, data_dir):
@@ -492,6 +493,18 @@ def gap_audience_ratio(spark, data_dir):
     return diagnostics.gap_audience_ratio(i.gaps, i.summary_main)
 
 
+# ---------------------------------------------------------------- planning
+def campaign_site_selection(spark, data_dir):
+    """Ten sites that together reach the most devices, each device counted once."""
+    return planning.campaign_site_selection(Inputs(spark, data_dir).prox)
+
+
+def expansion_plan(spark, data_dir):
+    """Positions for new sites in uncovered areas, by the devices they would reach."""
+    i = Inputs(spark, data_dir)
+    return planning.expansion_plan(i.gaps, i.final, settings=i.s)
+
+
 # ---------------------------------------------------------------- diagnostics
 def coverage_share(spark, data_dir):
     return diagnostics.coverage_share(Inputs(spark, data_dir).sites)
@@ -533,3 +546,9 @@ def radius_calibration(spark, data_dir):
     """Per city and candidate radius: mean reach per site against the home city's, and the chosen radius."""
     i = Inputs(spark, data_dir)
     return calibration.radius_calibration(i.final, i.sites, i.cities, settings=i.s)
+
+
+def multi_provider_site_reach(spark, data_dir):
+    """Reach of each site over all providers together, with an estimate of devices that none saw."""
+    i = Inputs(spark, data_dir)
+    return calibration.multi_provider_site_reach(i.prox, i.raw, i.batches)

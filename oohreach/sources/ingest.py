@@ -2,15 +2,13 @@
 
 A delivery is one file from a data provider, listed in the ``ping_batches``
 manifest and tagged on every ping by ``batch_id``. The raw table is stored
-partitioned by ``batch_id`` so that a delivery is one folder: loading it is
-one partition write and checking it is one partition count.
-
-Exactly-once loading over restarts works through a ledger written after the
-rows: a delivery counts as loaded only when its batch id is in the ledger.
-A run that stops between the row write and the ledger write left rows that no
-ledger entry covers; the next run writes those deliveries again with dynamic
-partition overwrite, which replaces exactly their folders. Deliveries in the
-ledger are never written again, so loaded rows are never rewritten.
+partitioned by ``batch_id``, so checking a delivery reads one folder.
+
+New deliveries are loaded exactly once over restarts. A run first stores the
+list of deliveries that it takes, then writes all their rows in one job to a
+folder of its own. Spark's commit marker in that folder makes the rows and
+their list count together; without it both are ignored, and the next run takes
+the same deliveries again. Loaded rows are never written again.
 """
 
 from __future__ import annotations
@@ -19,17 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oohreach.sources.tables import PING_SCHEMA, read_batches, read_pings, table_path
+from oohreach.sources.versions import list_folders, new_name, path_exists
 
 RAW_COLUMNS = [f.name for f in PING_SCHEMA.fields]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def delivery_counts(raw: DataFrame, batches: DataFrame) -> DataFrame:
     """One row per manifest row: declared against loaded row counts.
 
@@ -43,62 +35,46 @@ def delivery_counts(raw: DataFrame, batches: DataFrame) -> DataFrame:
         n.alias("loaded_rows"), (n == F.col("declared_rows")).alias("count_matches"))
 
 
+def write_by_delivery(rows: DataFrame, path: str) -> None:
+    """Write pings to one folder per delivery, in files of even size: small ones are joined, large ones cut."""
+    rows.select(*RAW_COLUMNS).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(path)
+
+
 def ingest_all(spark: SparkSession, data_dir: str, raw_dir: str) -> DataFrame:
-    """Write every delivered ping, typed with the declared schema, as the raw table; report the count check.
+    """Write every delivered ping as the newest version of the raw table and report the count check.
 
     The declared schema is enforced by casting each column; values that do not
     convert make the write fail rather than load as nulls (ANSI casts).
     """
     pings = spark.read.parquet(table_path(data_dir, "pings"))
-    typed = pings.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PING_SCHEMA.fields])
-    typed.write.mode("overwrite").partitionBy("batch_id").parquet(raw_dir)
-    raw = spark.read.parquet(raw_dir).select(*RAW_COLUMNS)
-    return delivery_counts(raw, read_batches(spark, data_dir))
+    path = f"{raw_dir}/{new_name()}"
+    write_by_delivery(pings.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PING_SCHEMA.fields]), path)
+    return delivery_counts(spark.read.schema(PING_SCHEMA).parquet(path), read_batches(spark, data_dir))
 
 
-def _ledger_ids(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
-    if not path_exists(spark, ledger_dir):
-        return None
-    return spark.read.parquet(ledger_dir).select("batch_id")
+def _finished_runs(spark: SparkSession, raw_dir: str) -> list[str]:
+    return [run for run in list_folders(spark, f"{raw_dir}/rows") if path_exists(spark, f"{raw_dir}/rows/{run}/_SUCCESS")]
 
 
-def load_new_deliveries(spark: SparkSession, data_dir: str, raw_dir: str, ledger_dir: str,
-                        deliveries_per_run: int = 4) -> int:
-    """One run: append the next deliveries not yet in the ledger, oldest first. Returns how many were loaded.
+def _of_runs(spark: SparkSession, folder: str, schema: str, runs: list[str]) -> DataFrame:
+    """Rows of finished runs only; the others' folders are pruned."""
+    if not runs:
+        return spark.createDataFrame([], schema)
+    names = [run.removeprefix("run=") for run in runs]
+    return spark.read.schema(f"{schema}, run string").parquet(folder).where(F.col("run").isin(names)).drop("run")
 
-    Deliveries are taken in order of ``delivered_at`` then ``batch_id``. Only the
-    batch ids of this run (at most ``deliveries_per_run``) reach the driver.
-    """
-    batches = read_batches(spark, data_dir)
-    done = _ledger_ids(spark, ledger_dir)
-    todo = batches if done is None else batches.join(done, on="batch_id", how="left_anti")
-    run = (todo.orderBy("delivered_at", "batch_id").limit(deliveries_per_run)
-           .select("batch_id", "delivered_at").collect())
-    if not run:
-        return 0
-    ids = [r["batch_id"] for r in run]
-    rows = read_pings(spark, data_dir).where(F.col("batch_id").isin(ids))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.select(*RAW_COLUMNS).write.mode("overwrite").partitionBy("batch_id").parquet(raw_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    ledger = spark.createDataFrame([(r["batch_id"], r["delivered_at"]) for r in run],
-                                   "batch_id long, delivered_at timestamp")
-    ledger.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger_dir)
-    return len(ids)
-
-
-def load_all_new(spark: SparkSession, data_dir: str, raw_dir: str, ledger_dir: str,
-                 deliveries_per_run: int = 4) -> DataFrame:
-    """Run ``load_new_deliveries`` until nothing is left; return the raw table."""
-    while load_new_deliveries(spark, data_dir, raw_dir, ledger_dir, deliveries_per_run):
-        pass
-    if not path_exists(spark, raw_dir):
-        return spark.createDataFrame([], PING_SCHEMA)
-    done = spark.read.parquet(ledger_dir).select("batch_id")
-    raw = spark.read.parquet(raw_dir)
-    # Folders without a ledger entry are leftovers of a stopped run; the next run replaces them.
-    return raw.join(done, on="batch_id", how="left_semi").select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in PING_SCHEMA.fields])
+
+def load_new_deliveries(spark: SparkSession, data_dir: str, raw_dir: str) -> None:
+    """Append all deliveries not yet loaded, with one read of the pings and one write."""
+    done = _of_runs(spark, f"{raw_dir}/deliveries", "batch_id long", _finished_runs(spark, raw_dir))
+    run = f"run=r{new_name()}"
+    read_batches(spark, data_dir).select("batch_id").join(done, "batch_id", "left_anti").write.parquet(f"{raw_dir}/deliveries/{run}")
+    taken = spark.read.schema("batch_id long").parquet(f"{raw_dir}/deliveries/{run}")
+    if not taken.isEmpty():
+        write_by_delivery(read_pings(spark, data_dir).join(taken, "batch_id", "left_semi"), f"{raw_dir}/rows/{run}")
+
+
+def raw_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All pings loaded so far."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PING_SCHEMA.fields)
+    return _of_runs(spark, f"{raw_dir}/rows", schema, _finished_runs(spark, raw_dir)).select(*RAW_COLUMNS)

@@ -14,14 +14,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oohreach.sources.ingest import path_exists
-
 
 def _file_system(spark: SparkSession, path: str):
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS or object store)."""
+    place, store = _file_system(spark, path)
+    return store.exists(place)
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``, sorted; none if it does not exist."""
     if not path_exists(spark, path):
