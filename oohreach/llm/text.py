@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words of letters and digits; every character beyond ASCII counts as a letter.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words of letters and digits; every character beyond ASCII counts as a letter. Java looks single characters
+# up in a table, but tests ranges one after the other, which takes thirty times as long.
+_OTHERS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_OTHERS}]+"
+BETWEEN_WORDS = f"[{_OTHERS}]+"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
