@@ -2,7 +2,7 @@
 
 Every license has a name pattern, and each name is looked for in several
 wordings: identifier tags, notices and the bare name. A rule's regular
-expression runs only on texts that hold its keyword. Where detections
+expression runs only on texts that hold one of its keywords. Where detections
 overlap, one that lies inside another of the same or a higher rank is dropped.
 
 Null and empty texts have no words and no labels. Repeated rows are scanned
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from oohreach.llm.text import BETWEEN_WORDS, count_words, fold_ascii
 
-# Label, keyword and name pattern of each license. Texts are lower-cased and
-# their words joined by single spaces, so "GPL-2.0" reads "gpl 2 0".
+# Label, keywords and name pattern of each license. Whatever the pattern matches
+# holds one of the keywords, which "|" parts. Texts are lower-cased and their
+# words joined by single spaces, so "GPL-2.0" reads "gpl 2 0".
 NAMES = [
     ("mit", " mit", r"mit"),
     ("mit-0", " mit 0", r"mit 0|mit no attribution"),
@@ -84,51 +85,53 @@ NAMES = [
     ("cc-by-nc-sa", " share", r"(?:creative commons|cc) attribution non ?commercial share ?alike(?: \d \d)?(?: international| unported| generic)?"),
 ]
 
-# Wordings around a name: rank (0 is the highest), confidence and pattern.
+# Wordings around a name: rank (0 is the highest), confidence, fragments of which every match holds one, and pattern.
 WORDINGS = [
-    (0, 1.0, r"spdx license identifier (?:{name})"),
-    (1, 0.9, r"(?:licensed|released|distributed|published|provided|available) under (?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[sc]e)?"),
-    (1, 0.9, r"subject to (?:the )?(?:terms of (?:the )?)?(?:{name}) licen[sc]e"),
-    (1, 0.8, r"licen[sc]e (?:is )?(?:the )?(?:{name})"),
-    (2, 0.6, r"(?:{name}) licen[sc]es?"),
+    (0, 1.0, "licen", r"spdx license identifier (?:{name})"),
+    (1, 0.9, "ed under| available under", r"(?:licensed|released|distributed|published|provided|available) under (?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[sc]e)?"),
+    (1, 0.9, "licen", r"subject to (?:the )?(?:terms of (?:the )?)?(?:{name}) licen[sc]e"),
+    (1, 0.8, "licen", r"licen[sc]e (?:is )?(?:the )?(?:{name})"),
+    (2, 0.6, "licen", r"(?:{name}) licen[sc]es?"),
 ]
 
-# Sentences that open or mark a license's own text: label and pattern.
+# Sentences that open or mark a license's own text: label, keyword and pattern.
 FULL_TEXTS = [
-    ("mit", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    ("zlib", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
-    ("gpl", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("unlicense", r"this is free and unencumbered software released into the public domain"),
-    ("public-domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
-    ("proprietary", r"all rights reserved no part of this (?:work|publication|document) may be reproduced"),
+    ("mit", " permission is hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", " permission to use copy", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", " redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("zlib", " without any express", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("gpl", " general public license", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("unlicense", " public domain", r"this is free and unencumbered software released into the public domain"),
+    ("public-domain", " public domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
+    ("proprietary", " all rights reserved", r"all rights reserved no part of this (?:work|publication|document) may be reproduced"),
 ]
 
 # Phrases whose every place is reported.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-# Each pattern above holds one of these, which most texts do not.
-GATES = ("licen", "permission", "redistribut", "public domain", "without any express", "rights reserved")
-
-_RULE = "struct<label:string,keyword:string,pattern:string,rank:int,score:double,phrase:boolean>"
+_RULE = "struct<label:string,keywords:array<string>,pattern:string,rank:int,score:double,phrase:boolean>"
 _FOUND = "array<struct<start:bigint,end:bigint,label:string,rank:int,score:double,phrase:boolean>>"
 
 
 def license_rules() -> list[dict]:
-    """All rules in order of rank."""
-    rules = [dict(label=label, keyword=f" {phrase}", pattern=phrase, rank=2, score=0.6, phrase=True) for label, phrase in PHRASES.items()]
-    rules += [dict(label=label, keyword=" " + pattern.split("(?:")[0].strip(), pattern=pattern, rank=0, score=1.0, phrase=False) for label, pattern in FULL_TEXTS]
-    rules += [dict(label=label, keyword=keyword, pattern=wording.format(name=name), rank=rank, score=score, phrase=False)
-              for rank, score, wording in WORDINGS for label, keyword, name in NAMES]
+    """All rules in order of rank. Every match holds one of its rule's ``keywords`` and one of its ``gates``."""
+    def rule(label: str, keywords: str, pattern: str, rank: int, score: float, gates: str | None = None, phrase: bool = False) -> dict:
+        return dict(label=label, keywords=keywords.split("|"), gates=(gates or keywords).split("|"), pattern=f" (?:{pattern})(?= |\\z)", rank=rank, score=score, phrase=phrase)
+
+    rules = [rule(label, f" {phrase}", phrase, 2, 0.6, phrase=True) for label, phrase in PHRASES.items()]
+    rules += [rule(label, keyword, pattern, 0, 1.0) for label, keyword, pattern in FULL_TEXTS]
+    rules += [rule(label, keywords, wording.format(name=name), rank, score, gates) for rank, score, gates, wording in WORDINGS for label, keywords, name in NAMES]
     # A name that holds the word "license" itself needs no words around it.
-    rules += [dict(label=label, keyword=keyword, pattern=name, rank=1, score=0.7, phrase=False) for label, keyword, name in NAMES if "license" in name]
-    for rule in rules:
-        rule["pattern"] = f" (?:{rule['pattern']})(?= |\\z)"
-        rule["keyword"] = rule["keyword"].rstrip()
+    rules += [rule(label, keywords, name, 1, 0.7) for label, keywords, name in NAMES if "license" in name]
     return sorted(rules, key=lambda rule: rule["rank"])
 
 
+def text_gates(rules: list[dict]) -> list[str]:
+    """The fewest fragments of which every text with a match of any rule holds one."""
+    gates = {gate for rule in rules for gate in rule["gates"]}
+    return sorted(gate for gate in gates if not any(other in gate for other in gates - {gate}))
+
+
 def _n_words(text: Column) -> Column:
     """Words of a piece of normalised text, each of which follows one space."""
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
@@ -167,15 +170,16 @@ def _outermost(found: Column) -> Column:
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, the places of ``PHRASES`` and all detections that stand."""
-    rules = F.from_json(F.lit(json.dumps(license_rules())), f"array<{_RULE}>")
-    text = docs.select("doc_id", count_words(F.col("text")).alias("n_words"), fold_ascii(F.col("text")).alias("folded"))
+    every_rule = license_rules()
+    rules = F.from_json(F.lit(json.dumps(every_rule)), f"array<{_RULE}>")
+    folded = F.regexp_replace(fold_ascii(F.col("text")), BETWEEN_WORDS, " ")
+    text = docs.select("doc_id", count_words(F.col("text")).alias("n_words"), F.concat(F.lit(" "), F.trim(folded)).alias("words"))
     gate = F.lit(False)
-    for word in GATES:
-        gate = gate | F.contains(F.col("folded"), F.lit(word))
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace("folded", BETWEEN_WORDS, " ")))
-    gated = text.select("doc_id", "n_words", F.when(gate, words).alias("words"))
-    every = F.flatten(F.filter(F.transform(F.filter(rules, lambda rule: F.contains(F.col("words"), rule.keyword)),
-                                           lambda rule: _places(F.col("words"), rule)), lambda found: found.isNotNull()))
+    for fragment in text_gates(every_rule):
+        gate = gate | F.contains(F.col("words"), F.lit(fragment))
+    gated = text.select("doc_id", "n_words", F.when(gate, F.col("words")).alias("words"))
+    held = F.filter(rules, lambda rule: F.exists(rule.keywords, lambda keyword: F.contains(F.col("words"), keyword)))
+    every = F.flatten(F.filter(F.transform(held, lambda rule: _places(F.col("words"), rule)), lambda found: found.isNotNull()))
     found = gated.select("doc_id", "n_words", F.coalesce(F.when(F.col("words").isNotNull(), every), F.array().cast(_FOUND)).alias("found"))
     return found.select("doc_id", "n_words", F.filter("found", lambda one: one.phrase).alias("phrases"), _outermost(F.col("found")).alias("detections"))
 

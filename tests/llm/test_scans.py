@@ -43,6 +43,18 @@ def test_rules_add_labels(table, number, labels):
     assert (row.score > 0) == bool(labels) and 0 <= row.score <= 1
 
 
+# Notices made up for the test, none with the word "license", and their labels.
+WITHOUT_THE_WORD = {
+    "Released under GPL-3.0": "gpl-3.0", "distributed under the MIT": "mit", "Published under the terms of the Apache 2.0": "apache-2.0", "provided under ISC": "isc",
+    "available under zlib": "zlib", "Apache 2.0": "apache-2.0", "LGPL 2.1": "lgpl-2.1", "dedicated to the public\n  domain": "public-domain"}
+
+
+@pytest.mark.parametrize("notices", [WITHOUT_THE_WORD])
+def test_notices_in_all_forms(table, found, notices):
+    rows = [(k, f"Some words. {text}, and more.") for k, text in enumerate(notices)]
+    assert found(licenses.license_labels(table(rows)), "doc_id", "labels") == sorted(enumerate(notices.values()), key=repr)
+
+
 def overlap(text, items):
     own, hit, found = words(text), set(), set()
     for item_id, item in items:
