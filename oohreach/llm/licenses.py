@@ -23,29 +23,29 @@ from oohreach.llm.text import BETWEEN_WORDS, count_words, fold_ascii
 # words joined by single spaces, so "GPL-2.0" reads "gpl 2 0".
 NAMES = [
     ("mit", " mit", r"mit"),
-    ("mit-0", " mit 0", r"mit 0|mit no attribution"),
+    ("mit-0", " mit 0| mit no attribution", r"mit 0|mit no attribution"),
     ("apache", " apache", r"apache(?: software)?"),
     ("apache-2.0", " apache", r"apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
     ("apache-1.1", " apache", r"apache(?: software)?(?: license)?(?: version)? v?1 1"),
     ("gpl", " general public", r"(?:gnu )?general public"),
-    ("gpl-2.0", " 2", r"(?:gnu )?(?:gpl|general public license)(?: as published by the free software foundation)?(?: either)?(?: version)? v?2(?: 0)?"),
-    ("gpl-3.0", " 3", r"(?:gnu )?(?:gpl|general public license)(?: as published by the free software foundation)?(?: either)?(?: version)? v?3(?: 0)?"),
+    ("gpl-2.0", " gpl| general public license", r"(?:gnu )?(?:gpl|general public license)(?: as published by the free software foundation)?(?: either)?(?: version)? v?2(?: 0)?"),
+    ("gpl-3.0", " gpl| general public license", r"(?:gnu )?(?:gpl|general public license)(?: as published by the free software foundation)?(?: either)?(?: version)? v?3(?: 0)?"),
     ("lgpl", " lesser general", r"(?:gnu )?lesser general public"),
-    ("lgpl-2.1", " 2 1", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? v?2 1"),
-    ("lgpl-3.0", " 3", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? v?3(?: 0)?"),
+    ("lgpl-2.1", " lgpl| lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? v?2 1"),
+    ("lgpl-3.0", " lgpl| lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? v?3(?: 0)?"),
     ("agpl", " affero", r"(?:gnu )?affero general public"),
-    ("agpl-3.0", " 3", r"(?:gnu )?(?:agpl|affero general public license)(?: version)? v?3(?: 0)?"),
+    ("agpl-3.0", " agpl| affero general public license", r"(?:gnu )?(?:agpl|affero general public license)(?: version)? v?3(?: 0)?"),
     ("gfdl", " free documentation", r"(?:gnu )?free documentation"),
     ("bsd", " bsd", r"bsd"),
-    ("bsd-2-clause", " bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)"),
+    ("bsd-2-clause", " bsd| freebsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)"),
     ("bsd-3-clause", " bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)"),
     ("bsd-4-clause", " bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("0bsd", " 0bsd", r"(?:0bsd|zero clause bsd)"),
+    ("0bsd", " 0bsd| zero clause bsd", r"(?:0bsd|zero clause bsd)"),
     ("mpl", " mozilla", r"mozilla public"),
-    ("mpl-1.1", " 1 1", r"(?:mpl|mozilla public license)(?: version)? v?1 1"),
-    ("mpl-2.0", " 2 0", r"(?:mpl|mozilla public license)(?: version)? v?2 0"),
+    ("mpl-1.1", " mpl| mozilla public license", r"(?:mpl|mozilla public license)(?: version)? v?1 1"),
+    ("mpl-2.0", " mpl| mozilla public license", r"(?:mpl|mozilla public license)(?: version)? v?2 0"),
     ("epl", " eclipse", r"eclipse public"),
-    ("epl-2.0", " 2 0", r"(?:epl|eclipse public license)(?: version)? v?2 0"),
+    ("epl-2.0", " epl| eclipse public license", r"(?:epl|eclipse public license)(?: version)? v?2 0"),
     ("cddl", " common development", r"common development and distribution"),
     ("cpl", " common public", r"common public"),
     ("isc", " isc", r"isc"),

@@ -43,13 +43,58 @@ def test_rules_add_labels(table, number, labels):
     assert (row.score > 0) == bool(labels) and 0 <= row.score <= 1
 
 
+def matches(pattern):
+    """All strings that a pattern of groups, choices, optional parts and digits matches."""
+    def choices(at):
+        found, own = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                found, own, at = found + own, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = choices(at + 3)
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = list(pattern[at + 1:end]), end + 1
+            elif pattern.startswith("\\d", at):
+                part, at = ["4"], at + 2
+            else:
+                part, at = [pattern[at]], at + 1
+            if pattern[at:at + 1] == "?":
+                part, at = [*part, ""], at + 1
+            own = [a + b for a in own for b in part]
+        return found + own, at
+    return choices(0)[0]
+
+
+def test_every_match_holds_a_keyword():
+    for rule in licenses.license_rules():
+        for text in matches(rule["pattern"].removesuffix("(?= |\\z)")):
+            assert re.fullmatch(rule["pattern"].replace("\\z", "$"), text)
+            assert any(keyword in text for keyword in rule["keywords"]), (text, rule)
+
+
+def test_every_match_passes_the_gates():
+    rules = licenses.license_rules()
+    gates = licenses.text_gates(rules)
+    for rule in rules:
+        for text in matches(rule["pattern"].removesuffix("(?= |\\z)")):
+            assert any(gate in text for gate in gates), (text, rule)
+
+
 # Notices made up for the test, none with the word "license", and their labels.
 WITHOUT_THE_WORD = {
     "Released under GPL-3.0": "gpl-3.0", "distributed under the MIT": "mit", "Published under the terms of the Apache 2.0": "apache-2.0", "provided under ISC": "isc",
     "available under zlib": "zlib", "Apache 2.0": "apache-2.0", "LGPL 2.1": "lgpl-2.1", "dedicated to the public\n  domain": "public-domain"}
 
+# Names in their less common forms, made up for the test.
+OTHER_FORMS = {
+    "Licensed under GPL v2": "gpl-2.0", "Licensed under GPL v3": "gpl-3.0", "LGPL v3": "lgpl-3.0", "AGPL v3": "agpl-3.0", "LGPL v2.1": "lgpl-2.1", "MPL v1.1": "mpl-1.1", "MPL v2.0": "mpl-2.0",
+    "EPL v2.0": "epl-2.0", "MIT No Attribution License": "mit-0", "FreeBSD license": "bsd-2-clause", "Zero-Clause BSD license": "0bsd"}
+
 
-@pytest.mark.parametrize("notices", [WITHOUT_THE_WORD])
+@pytest.mark.parametrize("notices", [WITHOUT_THE_WORD, OTHER_FORMS])
 def test_notices_in_all_forms(table, found, notices):
     rows = [(k, f"Some words. {text}, and more.") for k, text in enumerate(notices)]
     assert found(licenses.license_labels(table(rows)), "doc_id", "labels") == sorted(enumerate(notices.values()), key=repr)
