@@ -26,7 +26,7 @@ from oohreach.llm.scan import covered, runs_of, text_chunks
 
 
 def column_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All suffixes of the strings in ``text`` in order. A 0 precedes each string; ``ends`` is where each stops."""
+    """All suffixes of the strings in ``text`` in order. A 0 precedes each string and stands nowhere else; ``ends`` is where each stops."""
     place = ends.astype(np.int32)
     while True:
         transform = text[place - 1]
@@ -51,15 +51,17 @@ def search_columns(symbols: np.ndarray, bounds: np.ndarray, rank: np.ndarray, ma
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         own = by_mark[low:high]
         ends = np.cumsum(size[own] + 1)
-        text = np.zeros(int(ends[-1]) + WINDOW, np.uint8)
+        text = np.zeros(int(ends[-1]) + WINDOW, np.uint16)
         string = np.repeat(np.arange(len(own)), size[own])
-        text[np.arange(len(string)) + string + 1] = take_ranges(symbols, bounds[own], bounds[own + 1])
+        # Bytes count from 1, as a text may hold the byte 0.
+        text[np.arange(len(string)) + string + 1] = take_ranges(symbols, bounds[own], bounds[own + 1]).astype(np.uint16) + 1
 
         order = column_order(text, ends)
         string = np.searchsorted(ends, order, "left")
         whole = order + WINDOW <= ends[string]
         order, string = order[whole], string[whole]
-        windows = np.lib.stride_tricks.sliding_window_view(text, WINDOW)
+        # Whole windows hold no mark, so their symbols differ in the low byte.
+        windows = np.lib.stride_tricks.sliding_window_view(text.astype(np.uint8), WINDOW)
         first = np.flatnonzero(np.concatenate([[True], (windows[order[1:]] != windows[order[:-1]]).any(1)]))
         least = np.repeat(np.minimum.reduceat(rank[own][string], first), np.diff(np.append(first, len(order))))
         hit = np.zeros(len(text), bool)

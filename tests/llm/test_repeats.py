@@ -55,6 +55,14 @@ def test_nothing_to_compare(table, rows, found):
     assert found(strings.remove_repeated_strings(df), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(expected_bytes(rows), key=repr)
 
 
+def test_strings_that_hold_byte_zero(table, found):
+    shared = "thirty bytes before the middle\x00and thirty bytes that follow."
+    rows = [(1, f"one text {shared} ends here"), (2, f"another begins {shared} and goes on"), (3, "\x00" * 70), (4, "z" + "\x00" * 55)]
+    got = found(strings.remove_repeated_strings(table(rows)), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert got == sorted(expected_bytes(rows), key=repr)
+    assert got[1][2] >= len(shared)
+
+
 def test_string_repeated_inside_characters_and_periods(table, found):
     rows = [(1, "ab" * 60), (2, "x" + "ab" * 40 + "y"), (3, "é" * 40), (4, "à" + "é" * 30), (5, "b" * 49), (6, "b" * 200)]
     assert found(strings.remove_repeated_strings(table(rows)), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(expected_bytes(rows), key=repr)
