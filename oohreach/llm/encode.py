@@ -29,17 +29,21 @@ def pieces_of(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes each distinct piece of text once and remembers up to ``memory`` pieces."""
+    """Encodes each distinct piece of text once and remembers up to ``memory`` pieces.
 
-    def __init__(self, tokenizer_file: str, memory: int = 250_000) -> None:
+    With ``plain``, a special token's name inside a text is encoded as the characters it consists of.
+    """
+
+    def __init__(self, tokenizer_file: str, plain: bool = False, memory: int = 250_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.memory = Tokenizer.from_file(tokenizer_file), memory
         if self.tokenizer.normalizer is not None or type(self.tokenizer.pre_tokenizer).__name__ != "ByteLevel":
             raise ValueError("only byte-level tokenizers without a normalizer keep their ids when texts are cut into words")
-        special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special and not (token.lstrip or token.rstrip)}
-        self.mark = next(iter(special.items()), ("", -1))
+        special = {number: token for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+        self.mark = next(((token.content, number) for number, token in special.items() if not (token.lstrip or token.rstrip)), ("", -1))
+        self.plain, self.apart = plain, [token.content for token in special.values()] if plain else [self.mark[0]]
         self._forget()
 
     def _forget(self) -> None:
@@ -49,8 +53,11 @@ class Encoder:
     def _encode(self, pieces: list[str], together: int = 100) -> list[np.ndarray]:
         """Ids of each piece. Pieces go to the library in groups, held apart by a special token."""
         mark, mark_id = self.mark
-        if not mark or any(mark in piece for piece in pieces):
-            return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        if not mark or any(name in piece for piece in pieces for name in self.apart):
+            self.tokenizer.encode_special_tokens = self.plain
+            found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            self.tokenizer.encode_special_tokens = False
+            return found
         found = []
         for k in range(0, len(pieces), together):
             ids = np.array(self.tokenizer.encode_batch_fast([mark + mark.join(pieces[k:k + together])], add_special_tokens=False)[0].ids, np.uint32)
@@ -103,6 +110,6 @@ class Encoder:
 
 
 @cache
-def encoder(tokenizer_file: str) -> Encoder:
+def encoder(tokenizer_file: str, plain: bool = False) -> Encoder:
     """One encoder for all tasks of a worker process."""
-    return Encoder(tokenizer_file)
+    return Encoder(tokenizer_file, plain)

@@ -27,10 +27,11 @@ def located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or not uri.startswith("file:") else uri.replace("file:", "file://", 1))
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, frame: Frame, partitions: int | None) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, frame: Frame, partitions: int | None, plain: bool = False) -> DataFrame:
     """Encode ``docs`` (doc_id, text) and write them to ``partitions`` files in ascending doc_id order; return the stored index.
 
     Without ``partitions`` every partition of ``docs`` is written as it stands, in no order of ids and without a shuffle.
+    With ``plain``, texts that hold a special token's name never yield its id, so a special ``end_id`` only closes documents.
 
     The index has one row per document: file, place in the file (row, offset
     in bytes and length in bytes), doc_id and n_tokens. It is kept as a
@@ -49,7 +50,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         row = offset = 0
         with store.open_output_stream(part) as out:
             for batch in batches:
-                ids, counts = encoder(tokenizer_file).encode(batch.column("text"), end_id)
+                ids, counts = encoder(tokenizer_file, plain).encode(batch.column("text"), end_id)
                 keys = np.nan_to_num(batch.column("doc_id").to_numpy(zero_copy_only=False), nan=-1).astype(np.int64)
                 raw, sizes = frame(ids, counts, keys)
                 out.write(raw)

@@ -63,10 +63,11 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def encoded(texts, tokenizer_file, end):
+def encoded(texts, tokenizer_file, end, plain=False):
     from tokenizers import Tokenizer
 
     tokenizer, start = Tokenizer.from_file(tokenizer_file), 0
+    tokenizer.encode_special_tokens = plain
     for doc_id, text in sorted(texts, key=lambda x: (x[0] is not None, x[0] or 0, x[1] is not None, (x[1] or "").encode())):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
         yield doc_id, start, len(ids), zlib.crc32(ids.tobytes())
@@ -106,9 +107,11 @@ def test_separators_count_documents_across_files(spark, tmp_path):
 
 @pytest.mark.parametrize("partitions", [4, None])
 def test_flat_files_count_like_the_encoder(spark, table, texts, tokenizer_file, tmp_path, partitions):
-    index = write_token_files(table(texts), tokenizer_file, 50256, str(tmp_path), lambda ids, counts, keys: (ids.astype("<u2").tobytes(), counts * 2), partitions)
+    # Some texts hold the separator's name.
+    rows = texts + SPACES + [(906, "<|endoftext|>"), (907, "x<|endoftext|><|endoftext|>y")]
+    index = write_token_files(table(rows), tokenizer_file, 50256, str(tmp_path), lambda ids, counts, keys: (ids.astype("<u2").tobytes(), counts * 2), partitions, plain=True)
     counts = count_document_tokens(spark, index.first().folder, 50256).orderBy("start").collect()
-    want = [x[1:3] for x in encoded(texts, tokenizer_file, 50256)]
+    want = [x[1:3] for x in encoded(rows, tokenizer_file, 50256, plain=True)]
     if partitions:
         assert [(row.start, row.n_tokens) for row in counts] == want
     else:
