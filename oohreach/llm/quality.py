@@ -2,8 +2,8 @@
 
 Hard rules reject documents that are too short or repeat themselves. The
 forest scores how few random splits set a document's statistics apart from
-the corpus; scores above a limit calibrated on labelled documents are
-rejected too.
+the corpus; scores above a limit calibrated on all labelled documents, good
+and bad, are rejected too.
 
 Null and empty texts have no words and fail the rules. Repeated rows are
 judged one by one, each with the same result. Without labelled documents the
@@ -178,26 +178,38 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame | None, sample_rows: in
                       max_good_rejected: float = 0.001, margin: float = 0.03) -> QualityRules:
     """Fit the forest and calibrate its limit.
 
-    ``sample_rows`` bounds both samples, which are the rows with the lowest
-    hash of their id: one of all documents for the trees, one of labelled
-    documents for the limit. The limit lies ``margin`` above the score that
-    at most the share ``max_good_rejected`` of the good labelled documents
-    exceeds, counting those that pass the other rules.
+    The trees are fitted on up to ``sample_rows`` labelled documents, those
+    with the lowest hash of their id, or on as many of all documents if fewer
+    than two have labels. The limit comes from every labelled document that
+    passes the other rules. At most the share ``max_good_rejected`` of the good
+    ones scores above it, and it lies halfway from there to the next bad ones,
+    but no more than ``margin`` away.
     """
     def lowest(ids: DataFrame) -> DataFrame:
         return ids.dropna(subset=["doc_id"]).groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
 
-    rows = _sampled_features(docs, lowest(docs.select("doc_id", F.lit(None).cast("int").alias("quality"))))
+    known, rows = None, np.zeros((0, 0))
+    if labels is not None:
+        known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
+        rows = _sampled_features(docs, lowest(known.join(docs.select("doc_id"), "doc_id", "left_semi")))
+    if len(rows) < 2:
+        rows = _sampled_features(docs, lowest(docs.select("doc_id", F.lit(None).cast("int").alias("quality"))))
     if len(rows) < 2:
         return QualityRules(None, 1.0)
     forest = IsolationForest.fit(rows[:, 2:][np.lexsort(rows[:, 2:].T)])
-    good = np.zeros(0)
-    if labels is not None:
-        known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna()
-        held = _sampled_features(docs, lowest(known.join(docs.select("doc_id"), "doc_id", "left_semi")))
-        good = forest.score(held[(held[:, 0] == 1) & (held[:, 1] == 0), 2:]) if len(held) else good
-    limit = float(np.quantile(good, 1 - max_good_rejected, method="higher")) + margin if len(good) else 1.0
-    return QualityRules(forest, limit)
+    return QualityRules(forest, 1.0 if known is None else _score_limit(docs, known, forest, max_good_rejected, margin))
+
+
+def _score_limit(docs: DataFrame, known: DataFrame, forest: IsolationForest, max_good_rejected: float, margin: float) -> float:
+    """The limit that ``fit_quality_rules`` describes, from the scores of all documents in ``known`` (doc_id, quality)."""
+    # Scores are rounded up to four digits, so the aggregates hold few different values.
+    score = F.ceil(F.col("anomaly") * 10_000) / 10_000
+    scored = judge_documents(docs, QualityRules(forest, 1.0)).filter(~F.col("base_failed")).select("doc_id", score.alias("score")).join(known, "doc_id")
+    good, bad = scored.agg(F.expr(f"percentile_disc({1 - max_good_rejected}) within group (order by if(quality = 1, score, null))"),
+                           F.collect_set(F.when(F.col("quality") == 0, F.col("score")))).first()
+    if good is None:
+        return 1.0
+    return good + min([margin, *((x - good) / 2 for x in bad if x > good)])
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules) -> DataFrame:

@@ -38,6 +38,20 @@ def test_forest_rejects_what_looks_like_no_other(table, spark):
     assert not {k for k in kept if k >= 1000} and len({k for k in passing if k < 1000} - kept) <= 4
 
 
+def test_limit_lies_between_good_and_bad(table, spark):
+    rng = random.Random(3)
+    rows = [(k, " ".join(rng.choice(["alpha", "beta", "gamma", "delta", "of", "the", "in", str(rng.randrange(900))]) for _ in range(rng.randrange(60, 200)))) for k in range(300)]
+    # Bad documents with more and more symbols.
+    rows += [(1000 + k, " ".join("#" * (k % 10) + str(rng.randrange(10**6)) for _ in range(80))) for k in range(60)]
+    docs, labels = table(rows), spark.createDataFrame([(k, int(k < 1000)) for k, _ in rows], "doc_id long, quality int")
+    # Few documents for the trees leave the limit to all labelled ones.
+    rules = quality.fit_quality_rules(docs, labels, sample_rows=40, margin=1.0)
+    scores = {row.doc_id: row.anomaly for row in quality.judge_documents(docs, rules).filter("not base_failed").collect()}
+    good = max(score for k, score in scores.items() if k < 1000)
+    above = [score for k, score in scores.items() if k >= 1000 and score > good + 0.001]
+    assert above and rules.limit == pytest.approx((good + min(above)) / 2, abs=0.001)
+
+
 def test_no_labels_and_no_documents(table, texts):
     some = table(texts[:30])
     rules = quality.fit_quality_rules(some, None)
