@@ -125,3 +125,20 @@ def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     np.add.at(depth, starts, 1)
     np.add.at(depth, ends, -1)
     return np.cumsum(depth)[:-1] > 0
+
+
+def joined_words(data: np.ndarray, words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by single spaces."""
+    start, end, doc = words.start[keep], words.end[keep], words.doc[keep]
+    # Copy every word with a space after it, then leave out the last space of each text.
+    size = end - start + 1
+    edge = np.concatenate([[0], np.cumsum(size)])
+    take = np.arange(edge[-1]) + np.repeat(start - edge[:-1], size)
+    out = data[np.minimum(take, len(data) - 1)] if len(data) else data
+    out[edge[1:] - 1] = 32
+    cut = edge[np.searchsorted(doc, np.arange(len(words.first)))]
+    full = np.diff(cut) > 0
+    solid = np.ones(len(out), bool)
+    solid[cut[1:][full] - 1] = False
+    offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(np.diff(cut) - full)]).astype(np.int64))
+    return pa.Array.from_buffers(pa.large_string(), len(cut) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(out[solid]))]).cast(pa.string())
