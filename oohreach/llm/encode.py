@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
+from oohreach.llm.deal import take_ranges
 from oohreach.llm.scan import BYTE_VALUES, run_hashes, text_chunks
 
 _GRAPH = np.array([33 <= b <= 126 for b in range(256)])
@@ -28,13 +29,44 @@ def pieces_of(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class PieceTable:
+    """Finds the number of a piece by its 64-bit hash, for many pieces at a time.
+
+    An open-addressing table in numpy: a piece stands in the first free slot from its hash on.
+    """
+
+    def __init__(self, memory: int) -> None:
+        size = 1 << (2 * memory - 1).bit_length()
+        self.mask, self.hashes, self.numbers = np.uint64(size - 1), np.zeros(size, np.uint64), np.full(size, -1, np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each piece, or -1."""
+        slot = (hashes & self.mask).astype(np.int64)
+        numbers = self.numbers[slot]
+        open_ = np.flatnonzero((self.hashes[slot] != hashes) & (numbers >= 0))
+        while len(open_):
+            slot[open_] = slot[open_] + 1 & int(self.mask)
+            numbers[open_] = self.numbers[slot[open_]]
+            open_ = open_[(self.hashes[slot[open_]] != hashes[open_]) & (numbers[open_] >= 0)]
+        return numbers
+
+    def add(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        """Store pieces that are not in the table; no hash may come twice."""
+        slot = (hashes & self.mask).astype(np.int64)
+        while len(slot):
+            free = self.numbers[slot] < 0
+            self.numbers[slot[free]], self.hashes[slot[free]] = numbers[free], hashes[free]
+            left = self.numbers[slot] != numbers
+            slot, hashes, numbers = slot[left] + 1 & int(self.mask), hashes[left], numbers[left]
+
+
 class Encoder:
-    """Encodes each distinct piece of text once and remembers up to ``memory`` pieces.
+    """Encodes each distinct piece of text once and remembers up to ``memory`` pieces, then those met again lately.
 
     With ``plain``, a special token's name inside a text is encoded as the characters it consists of.
     """
 
-    def __init__(self, tokenizer_file: str, plain: bool = False, memory: int = 250_000) -> None:
+    def __init__(self, tokenizer_file: str, plain: bool = False, memory: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -44,11 +76,23 @@ class Encoder:
         special = {number: token for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
         self.mark = next(((token.content, number) for number, token in special.items() if not (token.lstrip or token.rstrip)), ("", -1))
         self.plain, self.apart = plain, [token.content for token in special.values()] if plain else [self.mark[0]]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.edges, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0
+        self._keep(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
+
+    def _keep(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Remember these pieces and no others."""
+        self.table, self.count, self.used = PieceTable(self.memory), len(hashes), len(ids)
+        self.hashes, self.again = np.zeros(self.memory, np.uint64), np.zeros(self.memory, bool)
+        self.edges, self.ids = np.zeros(self.memory + 1, np.int64), np.zeros(max(1 << 16, 2 * len(ids)), np.uint32)
+        self.hashes[:self.count], self.edges[1:self.count + 1], self.ids[:self.used] = hashes, np.cumsum(sizes), ids
+        self.table.add(hashes, np.arange(self.count, dtype=np.int32))
+
+    def _make_room(self, new: int) -> None:
+        """Forget pieces that did not come again, and all if the others fill more than half of the memory."""
+        kept = np.flatnonzero(self.again[:self.count])
+        if 2 * len(kept) > self.memory or len(kept) + new > self.memory:
+            kept = kept[:0]
+        low, high = self.edges[kept], self.edges[kept + 1]
+        self._keep(self.hashes[kept], high - low, take_ranges(self.ids, low, high))
 
     def _encode(self, pieces: list[str], together: int = 100) -> list[np.ndarray]:
         """Ids of each piece. Pieces go to the library in groups, held apart by a special token."""
@@ -65,18 +109,16 @@ class Encoder:
             found += [ids[a + 1:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
         return found
 
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         found = self._encode(pieces)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        n, new = len(self.known), int(lengths.sum())
-        while len(self.edges) < n + len(found) + 1:
-            self.edges = np.concatenate([self.edges, np.zeros_like(self.edges)])
+        n, new = self.count, int(lengths.sum())
         while len(self.ids) < self.used + new:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used:self.used + new] = np.concatenate(found)
-        self.edges[n + 1:n + len(found) + 1] = self.used + np.cumsum(lengths)
-        self.known.update(zip(hashes, range(n, n + len(found)), strict=True))
-        self.used += new
+        self.hashes[n:n + len(found)], self.edges[n + 1:n + len(found) + 1] = hashes, self.used + np.cumsum(lengths)
+        self.table.add(hashes, np.arange(n, n + len(found), dtype=np.int32))
+        self.count, self.used = n + len(found), self.used + new
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and how many each has."""
@@ -84,18 +126,21 @@ class Encoder:
         for _, _, data, bounds in text_chunks(column):
             start = pieces_of(data, bounds)
             end = np.append(start[1:], len(data))[:len(start)]
-            hashes, first, which = np.unique(run_hashes(BYTE_VALUES[data], start, end), return_index=True, return_inverse=True)
-            if len(self.known) + len(hashes) > self.memory:
-                self._forget()
-            names = hashes.tolist()
-            at = np.fromiter((self.known.get(x, -1) for x in names), np.int64, len(names))
+            hashes = run_hashes(BYTE_VALUES[data], start, end)
+            at = self.table.find(hashes)
+            self.again[at[at >= 0]] = True
             missing = np.flatnonzero(at < 0)
             if len(missing):
-                raw = data.tobytes()
-                self._learn([names[k] for k in missing], [raw[a:b].decode() for a, b in zip(start[first[missing]], end[first[missing]], strict=True)])
-                at = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+                new, first = np.unique(hashes[missing], return_index=True)
+                if self.count + len(new) > self.memory or self.used > 16 * self.memory:
+                    self.memory = max(self.memory, len(hashes))
+                    self._make_room(len(new))
+                    missing = np.flatnonzero(self.table.find(hashes) < 0)
+                    new, first = np.unique(hashes[missing], return_index=True)
+                first, raw = missing[first], data.tobytes()
+                self._learn(new, [raw[a:b].decode() for a, b in zip(start[first], end[first], strict=True)])
+                at = self.table.find(hashes)
             low, size = self.edges[at], self.edges[at + 1] - self.edges[at]
-            low, size = low[which], size[which]
 
             # Room for every piece, and for one end id after each text.
             text = np.searchsorted(bounds, start, "right") - 1

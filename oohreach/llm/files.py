@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,27 @@ from pyspark.sql import functions as F
 
 from oohreach.llm.encode import encoder
 
+# Stands for a null doc_id in the files.
+NULL_ID = -(1 << 63)
+
 # Turns the ids of several documents into bytes; also gives the length in bytes of each.
 Frame = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[bytes, np.ndarray]]
 
 
+@dataclass
+class TokenFiles:
+    """The folder that holds the files, and the stored index of what is in them."""
+
+    folder: str
+    index: DataFrame
+
+
 def located(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or not uri.startswith("file:") else uri.replace("file:", "file://", 1))
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, frame: Frame, partitions: int | None, plain: bool = False) -> DataFrame:
-    """Encode ``docs`` (doc_id, text) and write them to ``partitions`` files in ascending doc_id order; return the stored index.
+def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, frame: Frame, partitions: int | None, plain: bool = False) -> TokenFiles:
+    """Encode ``docs`` (doc_id, text) and write them to ``partitions`` files in ascending doc_id order.
 
     Without ``partitions`` every partition of ``docs`` is written as it stands, in no order of ids and without a shuffle.
     With ``plain``, texts that hold a special token's name never yield its id, so a special ``end_id`` only closes documents.
@@ -51,7 +63,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         with store.open_output_stream(part) as out:
             for batch in batches:
                 ids, counts = encoder(tokenizer_file, plain).encode(batch.column("text"), end_id)
-                keys = np.nan_to_num(batch.column("doc_id").to_numpy(zero_copy_only=False), nan=-1).astype(np.int64)
+                keys = batch.column("doc_id").fill_null(NULL_ID).to_numpy()
                 raw, sizes = frame(ids, counts, keys)
                 out.write(raw)
                 n = len(counts)
@@ -66,4 +78,4 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         rows = rows.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
     index = rows.mapInArrow(write, "file string, row long, offset long, length long, doc_id long, n_tokens long")
     index.write.parquet(f"{data}-index")
-    return index.sparkSession.read.parquet(f"{data}-index").withColumn("folder", F.lit(data))
+    return TokenFiles(data, index.sparkSession.read.parquet(f"{data}-index"))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oohreach.llm import decontaminate, language, licenses, mixing, passages, quality, records, similar, strings
+from oohreach.llm import decontaminate, language, licenses, mixing, packing, passages, quality, records, similar, strings
 from oohreach.session import job_dir
 
 END_ID = 2
+SEQUENCE_LENGTH = 1024
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,4 +78,11 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_and_read_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return records.read_records(records.write_records(docs, tokenizer_file(), END_ID, job_dir(spark, data_dir, "token-records"), partitions))
+    written = records.write_records(docs, tokenizer_file(), END_ID, job_dir(spark, data_dir, "token-records"), partitions)
+    return records.read_records(spark, written.folder)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents and the training sequence that each is packed into."""
+    folder = job_dir(spark, data_dir, f"packing-{uuid.uuid4().hex[:12]}")
+    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file(), END_ID, SEQUENCE_LENGTH, folder)

@@ -17,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oohreach.llm.files import located, write_token_files
+from oohreach.llm.files import NULL_ID, TokenFiles, located, write_token_files
+from oohreach.session import materialize
+from oohreach.sources.versions import path_exists
 
 
 def masked_crc(raw: bytes) -> int:
@@ -32,6 +34,8 @@ def masked_crc(raw: bytes) -> int:
 def frame_records(id_type: str) -> object:
     """A function that frames the ids of several documents as records."""
     def frame(ids: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> tuple[bytes, np.ndarray]:
+        if len(ids) and ids.max() > np.iinfo(id_type).max:
+            raise ValueError(f"token id {ids.max()} does not fit into {id_type}")
         raw, width, out, at = ids.astype(id_type).tobytes(), np.dtype(id_type).itemsize, [], 0
         for n, key in zip((counts * width).tolist(), keys.tolist(), strict=True):
             payload = key.to_bytes(8, "little", signed=True) + raw[at:at + n]
@@ -43,8 +47,8 @@ def frame_records(id_type: str) -> object:
     return frame
 
 
-def read_record(stream: object, id_type: str) -> np.ndarray | None:
-    """The next record's token ids; None at the end of the file."""
+def read_record(stream: object, id_type: str) -> tuple[int, np.ndarray] | None:
+    """The next record's document id and token ids; None at the end of the file."""
     head = stream.read(12)
     if not head:
         return None
@@ -53,33 +57,42 @@ def read_record(stream: object, id_type: str) -> np.ndarray | None:
     payload = stream.read(int.from_bytes(head[:8], "little"))
     if masked_crc(payload) != int.from_bytes(stream.read(4), "little"):
         raise ValueError("a record's payload is damaged")
-    return np.frombuffer(payload, id_type, offset=8)
+    return int.from_bytes(payload[:8], "little", signed=True), np.frombuffer(payload, id_type, offset=8)
 
 
-def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, partitions: int, id_type: str = "<u2") -> DataFrame:
-    """Write ``docs`` as records in doc_id order and return their index."""
+def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, partitions: int, id_type: str = "<u2") -> TokenFiles:
+    """Write ``docs`` as records in doc_id order, with an index of them."""
     return write_token_files(docs, tokenizer_file, end_id, folder, frame_records(id_type), partitions)
 
 
-def read_records(index: DataFrame, id_type: str = "<u2") -> DataFrame:
-    """Read every record back: doc_id, start (ids before it), n_tokens and the CRC-32 of its ids as 32-bit numbers."""
+def read_records(spark: SparkSession, folder: str, id_type: str = "<u2") -> DataFrame:
+    """Read every record back from the files alone.
+
+    One row per record: doc_id, start (ids in all records before it), n_tokens
+    and the CRC-32 of its ids as 32-bit numbers. A missing folder has no records.
+    """
+    schema = "path string, doc_id long, before long, n_tokens long, ids_crc32 long"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema).selectExpr("doc_id", "before as start", "n_tokens", "ids_crc32")
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for folder, name in zip(batch.column("folder").to_pylist(), batch.column("file").to_pylist(), strict=True):
-                store, top = located(folder)
-                counts, sums = [], []
-                with store.open_input_stream(f"{top}/{name}", buffer_size=1 << 20) as stream:
-                    while (ids := read_record(stream, id_type)) is not None:
+            for path in batch.column("path").to_pylist():
+                store, place = located(path)
+                keys, counts, sums = [], [], []
+                with store.open_input_stream(place, buffer_size=1 << 20) as stream:
+                    while (record := read_record(stream, id_type)) is not None:
+                        key, ids = record
+                        keys.append(None if key == NULL_ID else key)
                         counts.append(len(ids))
                         sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
-                counts = np.array(counts, np.int64)
-                yield pa.RecordBatch.from_pydict({"file": pa.array([name] * len(counts), pa.string()), "row": np.arange(len(counts)),
-                                                  "before": np.cumsum(counts) - counts, "n_tokens": counts, "ids_crc32": np.array(sums, np.int64)})
-
-    files = index.groupBy("folder", "file").agg(F.sum("n_tokens").alias("held"))
-    starts = files.select(F.col("file").alias("of_file"), (F.sum("held").over(Window.orderBy("file")) - F.col("held")).alias("file_start"))
-    spread = max(1, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    content = files.select("folder", "file").repartition(spread, "file").mapInArrow(read, "file string, row long, before long, n_tokens long, ids_crc32 long")
-    known = index.select("file", "row", "doc_id")
-    return (content.join(known, ["file", "row"]).join(F.broadcast(starts), F.col("file") == F.col("of_file"))
-            .select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
+                sizes = np.array(counts, np.int64)
+                yield pa.RecordBatch.from_pydict({"path": pa.array([path] * len(keys), pa.string()), "doc_id": pa.array(keys, pa.int64()),
+                                                  "before": np.cumsum(sizes) - sizes, "n_tokens": sizes, "ids_crc32": np.array(sums, np.int64)})
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.bin").load(folder).select("path")
+    spread = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    content = materialize(files.repartition(spread, "path").mapInArrow(read, schema))
+    held = content.groupBy("path").agg(F.sum("n_tokens").alias("held"))
+    starts = held.select("path", (F.sum("held").over(Window.orderBy("path")) - F.col("held")).alias("file_start"))
+    return content.join(F.broadcast(starts), "path").select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

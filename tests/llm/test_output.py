@@ -6,11 +6,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from oohreach.llm import mixing, records
 from oohreach.llm.files import write_token_files
-from oohreach.llm.separators import count_document_tokens
+from oohreach.llm.encode import Encoder
+from oohreach.llm.separators import count_document_tokens, count_tokens_by_id, flat_frame, write_flat_files
 
 END = 2
 
@@ -77,16 +79,16 @@ def encoded(texts, tokenizer_file, end, plain=False):
 SPACES = [(900, "  two  spaces \n\n and\tmore  "), (901, " '' 's it's  'll 　x"), (902, "a  <|endoftext|> b"), (903, "12 345 67,8\n 9"), (904, "\n \n  x \r\n"), (905, "  wide    gaps")]
 
 
-def test_records_hold_the_ids_of_whole_texts(table, texts, tokenizer_file, tmp_path, found):
+def test_records_hold_the_ids_of_whole_texts(spark, table, texts, tokenizer_file, tmp_path, found):
     rows = texts + SPACES
-    index = records.write_records(table(rows), tokenizer_file, END, str(tmp_path), 4)
-    assert found(records.read_records(index), "doc_id", "start", "n_tokens", "ids_crc32") == sorted(encoded(rows, tokenizer_file, END), key=repr)
+    written = records.write_records(table(rows), tokenizer_file, END, str(tmp_path), 4)
+    assert found(records.read_records(spark, written.folder), "doc_id", "start", "n_tokens", "ids_crc32") == sorted(encoded(rows, tokenizer_file, END), key=repr)
 
 
 def test_damaged_records_are_noticed(table, tokenizer_file, tmp_path):
-    index = records.write_records(table([(1, "some words"), (2, "more words")]), tokenizer_file, END, str(tmp_path), 1)
-    row = index.orderBy("offset").collect()[1]
-    path = f"{row.folder}/{row.file}"
+    written = records.write_records(table([(1, "some words"), (2, "more words")]), tokenizer_file, END, str(tmp_path), 1)
+    row = written.index.orderBy("offset").collect()[1]
+    path = f"{written.folder}/{row.file}"
     with open(path, "r+b") as stream:
         stream.seek(row.offset + 22)
         stream.write(b"\xff")
@@ -109,10 +111,32 @@ def test_separators_count_documents_across_files(spark, tmp_path):
 def test_flat_files_count_like_the_encoder(spark, table, texts, tokenizer_file, tmp_path, partitions):
     # Some texts hold the separator's name.
     rows = texts + SPACES + [(906, "<|endoftext|>"), (907, "x<|endoftext|><|endoftext|>y")]
-    index = write_token_files(table(rows), tokenizer_file, 50256, str(tmp_path), lambda ids, counts, keys: (ids.astype("<u2").tobytes(), counts * 2), partitions, plain=True)
-    counts = count_document_tokens(spark, index.first().folder, 50256).orderBy("start").collect()
+    files = write_token_files(table(rows), tokenizer_file, 50256, str(tmp_path), flat_frame, partitions, plain=True)
+    counts = count_document_tokens(spark, files.folder, 50256).orderBy("start").collect()
     want = [x[1:3] for x in encoded(rows, tokenizer_file, 50256, plain=True)]
     if partitions:
         assert [(row.start, row.n_tokens) for row in counts] == want
     else:
         assert sorted(row.n_tokens for row in counts) == sorted(n for _, n in want)
+
+
+def test_flat_files_name_their_documents(spark, table, tokenizer_file, tmp_path, found):
+    rows = [(k, " word" * (k % 7)) for k in range(60)]
+    counts = count_tokens_by_id(spark, write_flat_files(table(rows), tokenizer_file, 50256, str(tmp_path / "some")), 50256)
+    assert found(counts, "doc_id", "n_tokens") == sorted(((k, k % 7 + 1) for k, _ in rows), key=repr)
+    nothing = write_flat_files(table([]), tokenizer_file, 50256, str(tmp_path / "none"))
+    assert count_tokens_by_id(spark, nothing, 50256).isEmpty()
+    assert records.read_records(spark, str(tmp_path / "missing")).isEmpty()
+
+
+def test_encoder_with_little_memory_keeps_its_ids(texts, tokenizer_file):
+    column = pa.array([text for _, text in texts + SPACES])
+    small, large = Encoder(tokenizer_file, memory=50), Encoder(tokenizer_file)
+    for part in (column, column.slice(3, 40), column.slice(100), column):
+        for a, b in zip(small.encode(part, END), large.encode(part, END), strict=True):
+            assert (a == b).all()
+
+
+def test_ids_that_do_not_fit_are_refused():
+    with pytest.raises(ValueError, match="70000"):
+        records.frame_records("<u2")(np.array([5, 70_000], np.uint32), np.array([2]), np.array([1]))
