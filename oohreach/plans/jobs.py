@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from oohreach.config import DEFAULT, Settings
 from oohreach.operators import calibration, cleaning, delivery, diagnostics, exposure, gaps, mobility, planning, quality, sequence
 from oohreach.operators.spatial import within_radius
-from oohreach.plans import refresh
+from oohreach.plans import incremental, refresh, restatement
 from oohreach.session import job_dir
-from oohreach.sources import ingest, tables
+from oohreach.sources import ingest, tables, versions
 
 
 class Inputs:
@@ -132,6 +132,27 @@ def exposure_refresh(spark, data_dir):
     return refresh.refresh(spark, data_dir, job_dir(spark, data_dir, "exposure"))
 
 
+def _input_folder(spark, data_dir, name, *inputs):
+    """A folder for tables that are brought up to date step by step; other input files get another one."""
+    identity = versions.identity_of(spark, [tables.table_path(data_dir, x) for x in inputs], DEFAULT)
+    return job_dir(spark, data_dir, f"{name}-{identity}")
+
+
+def incremental_exposure_refresh(spark, data_dir):
+    """Take in the deliveries date by date; sizes of the stored tables after each date."""
+    i = Inputs(spark, data_dir)
+    folder = _input_folder(spark, data_dir, "by-date", "pings", "ping_batches", "billboards")
+    return incremental.refresh_by_date(spark, i.raw, i.batches, i.sites, folder, i.s)
+
+
+def late_window_restatement(spark, data_dir):
+    """Hourly billboard exposure before and after late pings are counted, for the windows they fall into."""
+    i = Inputs(spark, data_dir)
+    folder = _input_folder(spark, data_dir, "hours", "pings", "ping_batches", "billboards")
+    restatement.publish_hours(spark, i.raw, i.batches, i.sites, folder, i.s)
+    return restatement.restate_hours(spark, delivery.late_ping_quarantine(i.raw, i.batches, i.s), i.sites, folder, i.s)
+
+
 def site_catalog(spark, data_dir):
     return tables.site_catalog(Inputs(spark, data_dir).sites)
 
@@ -237,10 +258,9 @@ def drop_speed_anomalies(spark, data_dir):
 
 
 def cleaning_audit(spark, data_dir):
+    """Rows of the stored master and final tables."""
     i = Inputs(spark, data_dir)
-    flagged = sequence.speed_flagged(i.master, i.s)
-    return flagged.agg(F.count(F.lit(1)).alias("before_count"),
-                       F.count_if(~F.col("_too_fast")).alias("after_count"))
+    return i.master.agg(F.count(F.lit(1)).alias("before_count")).crossJoin(i.final.agg(F.count(F.lit(1)).alias("after_count")))
 
 
 def iterative_speed_filter(spark, data_dir):
