@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oohreach.config import DEFAULT, Settings
-from oohreach.operators import calibration, cleaning, delivery, diagnostics, exposure, gaps, mobility, planning, quality, sequence
+from oohreach.operators import calibration, campaigns, cleaning, delivery, diagnostics, exposure, gaps, mobility, panel, people, planning, quality, sequence, zones
 from oohreach.operators.spatial import within_radius
 from oohreach.plans import incremental, refresh, restatement
 from oohreach.session import job_dir
@@ -525,6 +525,48 @@ def expansion_plan(spark, data_dir):
     return planning.expansion_plan(i.gaps, i.final, settings=i.s)
 
 
+def gap_zones(spark, data_dir):
+    """Neighbouring busy gap cells as whole expansion zones."""
+    i = Inputs(spark, data_dir)
+    return zones.gap_zones(i.gaps, i.master, i.summary_main, i.s)
+
+
+# ---------------------------------------------------------------- campaigns
+def flight_reach(spark, data_dir):
+    """Reach of each class over every period, from the stored summaries of billboards and days."""
+    i = Inputs(spark, data_dir)
+    return campaigns.flight_reach(i.stored.read("site_days"), i.quads_main)
+
+
+def commuter_recurrence(spark, data_dir):
+    """Share of passers that come again at the same hour of another day, per class and hour."""
+    i = Inputs(spark, data_dir)
+    return campaigns.commuter_recurrence(i.prox, i.quads_main)
+
+
+def site_pattern_changes(spark, data_dir):
+    """Billboards whose share of visitors changes lastingly, over the day or in a part of it."""
+    return campaigns.site_pattern_changes(Inputs(spark, data_dir).prox)
+
+
+# ---------------------------------------------------------------- panels
+def site_visits(spark, data_dir):
+    """Visits of panel devices to billboards, with the time they stay."""
+    i = Inputs(spark, data_dir)
+    return panel.site_visits(panel.fixes(tables.read_panel(spark, data_dir)), i.sites, settings=i.s)
+
+
+def pass_by_exposure(spark, data_dir):
+    """Billboards that panel devices pass between two fixes."""
+    i = Inputs(spark, data_dir)
+    return panel.pass_by_exposure(panel.fixes(tables.read_panel(spark, data_dir)), i.sites, settings=i.s)
+
+
+def person_devices(spark, data_dir):
+    """Panel devices with the person who carries them."""
+    return people.person_devices(tables.read_panel(spark, data_dir))
+
+
 # ---------------------------------------------------------------- diagnostics
 def coverage_share(spark, data_dir):
     return diagnostics.coverage_share(Inputs(spark, data_dir).sites)

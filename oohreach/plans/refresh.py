@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oohreach import __version__
 from oohreach.config import DEFAULT, Settings
-from oohreach.operators import cleaning, exposure, gaps, mobility, sequence
+from oohreach.operators import campaigns, cleaning, exposure, gaps, mobility, sequence
 from oohreach.session import job_dir
 from oohreach.sources import versions
 from oohreach.sources.tables import read_billboards, read_pings, table_path
@@ -26,7 +26,7 @@ TABLE_ORDER = ["master", "final", "grid", "proximity", "summary_50m", "summary_1
 
 
 def build_table(name: str, spark: SparkSession, data_dir: str, stored: Callable[[str], DataFrame], settings: Settings) -> DataFrame:
-    """One of the seven tables, from the raw tables and those before it."""
+    """One of the seven tables, or the daily summaries, from the raw tables and those before it."""
     builders = {
         "master": lambda: cleaning.reconcile(read_pings(spark, data_dir), settings),
         "final": lambda: sequence.drop_speed_anomalies(stored("master"), settings),
@@ -34,6 +34,7 @@ def build_table(name: str, spark: SparkSession, data_dir: str, stored: Callable[
         "proximity": lambda: exposure.proximity(stored("final"), read_billboards(spark, data_dir), settings),
         "summary_50m": lambda: exposure.summary(stored("proximity"), 50),
         "summary_100m": lambda: exposure.summary(stored("proximity"), 100),
+        "site_days": lambda: campaigns.site_days(stored("proximity")),
         "gaps": lambda: gaps.opportunity_gap(stored("grid"), read_billboards(spark, data_dir), settings),
     }
     return builders[name]()

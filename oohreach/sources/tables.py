@@ -1,4 +1,4 @@
-"""Declared schemas and readers of the four input tables.
+"""Declared schemas and readers of the five input tables.
 
 Every column is nullable, because the audits count nulls. Readers select the
 declared columns by name so that Parquet column pruning applies downstream.
@@ -36,6 +36,14 @@ SITE_SCHEMA = T.StructType([
     T.StructField("longitude", T.DoubleType(), True),
 ])
 
+PANEL_SCHEMA = T.StructType([
+    T.StructField("provider", T.StringType(), True),
+    T.StructField("id", T.StringType(), True),
+    T.StructField("latitude", T.DoubleType(), True),
+    T.StructField("longitude", T.DoubleType(), True),
+    T.StructField("datetime", T.TimestampType(), True),
+])
+
 CITY_SCHEMA = T.StructType([
     T.StructField("city", T.StringType(), True),
     T.StructField("province", T.StringType(), True),
@@ -76,6 +84,10 @@ def read_billboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "billboards"), SITE_SCHEMA)
 
 
+def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, table_path(data_dir, "panel_pings"), PANEL_SCHEMA)
+
+
 def read_city_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "city_bounds"), CITY_SCHEMA)
 
