@@ -12,18 +12,19 @@ _SIMPLE_TYPES = {"string": "string", "double": "double", "timestamp": "timestamp
                  "int": "int", "boolean": "boolean", "date": "date", "timestamp_ntz": "timestamp_ntz"}
 
 
-def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
+def table_profile(tables: dict[str, DataFrame], required: dict[str, set[str]]) -> DataFrame:
     """One row per column of each table with its type, nullability and the table's row count.
 
     The schema rows are literals from the stored schema; only the row counts
-    run as jobs.
+    run as jobs. Spark reads every column as nullable, so ``required`` names
+    those that the files declare otherwise.
     """
     out = None
     for name, df in tables.items():
         cols = F.array(*[
             F.struct(F.lit(f.name).alias("column_name"),
                      F.lit(_SIMPLE_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString())).alias("data_type"),
-                     F.lit("YES" if f.nullable else "NO").alias("is_nullable"),
+                     F.lit("NO" if f.name in required[name] else "YES").alias("is_nullable"),
                      F.lit(i).alias("_pos"))
             for i, f in enumerate(df.schema.fields)
         ])

@@ -159,7 +159,9 @@ def site_catalog(spark, data_dir):
 
 def table_profile(spark, data_dir):
     """Columns and row counts of the tables exactly as they are stored."""
-    return quality.table_profile({name: spark.read.parquet(tables.table_path(data_dir, name)) for name in ("pings", "billboards")})
+    paths = {name: tables.table_path(data_dir, name) for name in ("pings", "billboards")}
+    return quality.table_profile({name: spark.read.parquet(path) for name, path in paths.items()},
+                                 {name: versions.required_columns(spark, path) for name, path in paths.items()})
 
 
 # ---------------------------------------------------------------- profiling

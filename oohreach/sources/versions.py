@@ -34,6 +34,22 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in store.listStatus(place) if s.isDirectory())
 
 
+def required_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that the first Parquet file below ``path`` declares as never null."""
+    place, store = _file_system(spark, path)
+    files = store.listFiles(place, True)
+    while files.hasNext():
+        one = files.next().getPath()
+        if not one.getName().endswith(".parquet"):
+            continue
+        parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(one, spark.sparkContext._jsc.hadoopConfiguration()))
+        fields = reader.getFileMetaData().getSchema().getFields()
+        reader.close()
+        return {field.getName() for field in fields if field.getRepetition().toString() == "REQUIRED"}
+    return set()
+
+
 def new_name() -> str:
     """A folder name that sorts after all earlier ones."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
