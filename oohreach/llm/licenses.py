@@ -25,16 +25,16 @@ NAMES = [
     ("mit", " mit", r"mit"),
     ("mit-0", " mit 0| mit no attribution", r"mit 0|mit no attribution"),
     ("apache", " apache", r"apache(?: software)?"),
-    ("apache-2.0", " apache", r"apache(?: software)?(?: license)?(?: version)? v?2(?: 0)?"),
-    ("apache-1.1", " apache", r"apache(?: software)?(?: license)?(?: version)? v?1 1"),
+    ("apache-2.0", " apache", r"apache(?: software)?(?: license)?(?: version| v)? ?v?2(?: 0)?"),
+    ("apache-1.1", " apache", r"apache(?: software)?(?: license)?(?: version| v)? ?v?1 1"),
     ("gpl", " general public", r"(?:gnu )?general public"),
-    ("gpl-2.0", " gpl| general public license", r"(?:gnu )?(?:gpl|general public license)(?: as published by the free software foundation)?(?: either)?(?: version)? v?2(?: 0)?"),
-    ("gpl-3.0", " gpl| general public license", r"(?:gnu )?(?:gpl|general public license)(?: as published by the free software foundation)?(?: either)?(?: version)? v?3(?: 0)?"),
+    ("gpl-2.0", " gpl| general public license", r"(?:gnu )?(?:gpl|general public license)(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?2(?: 0)?"),
+    ("gpl-3.0", " gpl| general public license", r"(?:gnu )?(?:gpl|general public license)(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?3(?: 0)?"),
     ("lgpl", " lesser general", r"(?:gnu )?lesser general public"),
-    ("lgpl-2.1", " lgpl| lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? v?2 1"),
-    ("lgpl-3.0", " lgpl| lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? v?3(?: 0)?"),
+    ("lgpl-2.1", " lgpl| lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?2 1"),
+    ("lgpl-3.0", " lgpl| lesser general public license", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?3(?: 0)?"),
     ("agpl", " affero", r"(?:gnu )?affero general public"),
-    ("agpl-3.0", " agpl| affero general public license", r"(?:gnu )?(?:agpl|affero general public license)(?: version)? v?3(?: 0)?"),
+    ("agpl-3.0", " agpl| affero general public license", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?v?3(?: 0)?"),
     ("gfdl", " free documentation", r"(?:gnu )?free documentation"),
     ("bsd", " bsd", r"bsd"),
     ("bsd-2-clause", " bsd| freebsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)"),
@@ -42,16 +42,16 @@ NAMES = [
     ("bsd-4-clause", " bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
     ("0bsd", " 0bsd| zero clause bsd", r"(?:0bsd|zero clause bsd)"),
     ("mpl", " mozilla", r"mozilla public"),
-    ("mpl-1.1", " mpl| mozilla public license", r"(?:mpl|mozilla public license)(?: version)? v?1 1"),
-    ("mpl-2.0", " mpl| mozilla public license", r"(?:mpl|mozilla public license)(?: version)? v?2 0"),
+    ("mpl-1.1", " mpl| mozilla public license", r"(?:mpl|mozilla public license)(?: version| v)? ?v?1 1"),
+    ("mpl-2.0", " mpl| mozilla public license", r"(?:mpl|mozilla public license)(?: version| v)? ?v?2 0"),
     ("epl", " eclipse", r"eclipse public"),
-    ("epl-2.0", " epl| eclipse public license", r"(?:epl|eclipse public license)(?: version)? v?2 0"),
+    ("epl-2.0", " epl| eclipse public license", r"(?:epl|eclipse public license)(?: version| v)? ?v?2 0"),
     ("cddl", " common development", r"common development and distribution"),
     ("cpl", " common public", r"common public"),
     ("isc", " isc", r"isc"),
     ("zlib", " zlib", r"zlib(?: libpng)?"),
     ("libpng", " libpng", r"libpng"),
-    ("boost", " boost", r"boost(?: software)?"),
+    ("boost", " boost| bsl 1 0", r"(?:boost(?: software)?|bsl 1 0)"),
     ("artistic", " artistic", r"artistic"),
     ("artistic-2.0", " artistic", r"artistic license 2 0"),
     ("python", " python", r"python(?: software foundation)?"),
@@ -78,13 +78,16 @@ NAMES = [
     ("sspl", " server side public", r"server side public"),
     ("elastic", " elastic", r"elastic"),
     ("cc0", " cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", " attribution", r"(?:creative commons|cc) attribution(?: \d \d)?(?: international| unported| generic)?"),
-    ("cc-by-sa", " share", r"(?:creative commons|cc) attribution share ?alike(?: \d \d)?(?: international| unported| generic)?"),
-    ("cc-by-nd", " no", r"(?:creative commons|cc) attribution no ?deriv(?:ative)?s(?: \d \d)?(?: international| unported| generic)?"),
-    ("cc-by-nc", " non", r"(?:creative commons|cc) attribution non ?commercial(?: \d \d)?(?: international| unported| generic)?"),
-    ("cc-by-nc-sa", " share", r"(?:creative commons|cc) attribution non ?commercial share ?alike(?: \d \d)?(?: international| unported| generic)?"),
+    ("cc-by", " attribution| cc by", r"(?:(?:creative commons|cc) attribution(?: \d \d)?(?: international| unported| generic)?|cc by(?: \d \d)?)"),
+    ("cc-by-sa", " share| cc by sa", r"(?:(?:creative commons|cc) attribution share ?alike(?: \d \d)?(?: international| unported| generic)?|cc by sa(?: \d \d)?)"),
+    ("cc-by-nd", " no| cc by nd", r"(?:(?:creative commons|cc) attribution no ?deriv(?:ative)?s(?: \d \d)?(?: international| unported| generic)?|cc by nd(?: \d \d)?)"),
+    ("cc-by-nc", " non| cc by nc", r"(?:(?:creative commons|cc) attribution non ?commercial(?: \d \d)?(?: international| unported| generic)?|cc by nc(?: \d \d)?)"),
+    ("cc-by-nc-sa", " share| cc by nc sa", r"(?:(?:creative commons|cc) attribution non ?commercial share ?alike(?: \d \d)?(?: international| unported| generic)?|cc by nc sa(?: \d \d)?)"),
 ]
 
+# Names that are also ordinary words or products; only the word "license" after them makes a notice of them.
+PLAIN_WORDS = {"boost", "artistic", "python", "php", "ruby", "openssl", "postgresql", "x11", "vim", "elastic", "zlib", "libpng"}
+
 # Wordings around a name: rank (0 is the highest), confidence, fragments of which every match holds one, and pattern.
 WORDINGS = [
     (0, 1.0, "licen", r"spdx license identifier (?:{name})"),
@@ -116,13 +119,15 @@ _FOUND = "array<struct<start:bigint,end:bigint,label:string,rank:int,score:doubl
 def license_rules() -> list[dict]:
     """All rules in order of rank. Every match holds one of its rule's ``keywords`` and one of its ``gates``."""
     def rule(label: str, keywords: str, pattern: str, rank: int, score: float, gates: str | None = None, phrase: bool = False) -> dict:
-        return dict(label=label, keywords=keywords.split("|"), gates=(gates or keywords).split("|"), pattern=f" (?:{pattern})(?= |\\z)", rank=rank, score=score, phrase=phrase)
+        return dict(label=label, keywords=keywords.split("|"), gates=(gates or keywords).split("|"), pattern=f" ({pattern})(?= |\\z)", rank=rank, score=score, phrase=phrase)
 
     rules = [rule(label, f" {phrase}", phrase, 2, 0.6, phrase=True) for label, phrase in PHRASES.items()]
     rules += [rule(label, keyword, pattern, 0, 1.0) for label, keyword, pattern in FULL_TEXTS]
-    rules += [rule(label, keywords, wording.format(name=name), rank, score, gates) for rank, score, gates, wording in WORDINGS for label, keywords, name in NAMES]
-    # A name that holds the word "license" itself needs no words around it.
-    rules += [rule(label, keywords, name, 1, 0.7) for label, keywords, name in NAMES if "license" in name]
+    for rank, score, gates, wording in WORDINGS:
+        strict = wording.replace("(?: licen[sc]e)?", " licen[sc]e")
+        rules += [rule(label, keywords, (strict if label in PLAIN_WORDS else wording).format(name=name), rank, score, gates) for label, keywords, name in NAMES]
+    # A name that holds the word "license" itself, or that of a family of licenses, needs no words around it.
+    rules += [rule(label, keywords, name, 1, 0.7) for label, keywords, name in NAMES if "license" in name or "creative commons" in name]
     return sorted(rules, key=lambda rule: rule["rank"])
 
 
@@ -137,20 +142,19 @@ def _n_words(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
-def _places(words: Column, rule: Column) -> Column:
-    """Word range of every match of a rule: the words before it, and those it holds."""
-    pieces = F.zip_with(F.split(words, rule.pattern, -1), F.regexp_extract_all(words, rule.pattern, F.lit(0)),
-                        lambda before, match: F.struct(_n_words(before).alias("before"), _n_words(match).alias("held")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(None).cast(_FOUND).alias("found"))
+# Stands before a match; no word holds it.
+_MARK = "\x01"
 
-    def step(done: Column, piece: Column) -> Column:
-        here = done.at + piece.before
-        found = F.struct(here.alias("start"), (here + piece.held).alias("end"), rule.label.alias("label"), rule["rank"].alias("rank"),
-                         rule.score.alias("score"), rule.phrase.alias("phrase"))
-        return F.when(piece.held.isNull(), done).otherwise(F.struct(
-            (here + piece.held).alias("at"), F.concat(F.coalesce(done.found, F.array().cast(_FOUND)), F.array(found)).alias("found")))
 
-    return F.aggregate(pieces, start, step, lambda done: done.found)
+def _places(words: Column, rule: Column) -> Column:
+    """Word range of every match of a rule, null if there is none."""
+    matches = F.regexp_extract_all(words, rule.pattern, F.lit(0))
+    marked = F.split(F.regexp_replace(words, rule.pattern, F.lit(f" {_MARK}$1")), " ")
+    # The text begins with a space, so its first word is the second piece.
+    starts = F.filter(F.transform(marked, lambda word, k: F.when(F.startswith(word, F.lit(_MARK)), k - 1)), lambda k: k.isNotNull())
+    found = F.zip_with(starts, matches, lambda start, match: F.struct(
+        start.cast("long").alias("start"), (start + _n_words(match)).alias("end"), rule.label.alias("label"), rule["rank"].alias("rank"), rule.score.alias("score"), rule.phrase.alias("phrase")))
+    return F.when(F.size(matches) > 0, found)
 
 
 def _outermost(found: Column) -> Column:
@@ -158,14 +162,16 @@ def _outermost(found: Column) -> Column:
     ordered = F.array_sort(found, lambda a, b: F.when(a.start != b.start, F.signum(a.start - b.start)).when(a.end != b.end, F.signum(b.end - a.end))
                            .otherwise(F.signum((a["rank"] - b["rank"]).cast("double"))).cast("int"))
     nothing = F.lit(-1).cast("long")
-    start = F.struct(*[nothing.alias(f"end{rank}") for rank in range(3)], F.array().cast(_FOUND).alias("kept"))
+    start = F.struct(*[nothing.alias(f"end{rank}") for rank in range(3)], F.lit("").alias("kept"))
 
     def step(done: Column, one: Column) -> Column:
         reach = F.greatest(done.end0, F.when(one["rank"] >= 1, done.end1).otherwise(nothing), F.when(one["rank"] >= 2, done.end2).otherwise(nothing))
         ends = [F.when(one["rank"] == rank, F.greatest(done[f"end{rank}"], one.end)).otherwise(done[f"end{rank}"]).alias(f"end{rank}") for rank in range(3)]
-        return F.struct(*ends, F.when(reach >= one.end, done.kept).otherwise(F.concat(done.kept, F.array(one))).alias("kept"))
+        # One letter for each detection; growing a list of them would copy it every time.
+        return F.struct(*ends, F.concat(done.kept, F.when(reach >= one.end, "-").otherwise("+")).alias("kept"))
 
-    return F.aggregate(ordered, start, step, lambda done: done.kept)
+    marks = F.split(F.aggregate(ordered, start, step, lambda done: done.kept), "")
+    return F.filter(F.zip_with(ordered, marks, lambda one, mark: F.when(mark == "+", one)), lambda one: one.isNotNull())
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -130,3 +130,18 @@ def test_no_benchmark_and_no_documents(spark, table, texts):
     nothing = spark.createDataFrame([(1, None)], "item_id long, text string")
     assert decontaminate.find_contamination(table(texts[:9]), nothing).filter("not contaminated and n_items = 0").count() == 9
     assert decontaminate.find_contamination(table([]), spark.createDataFrame([(1, "a b")], "item_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Licensed under GPLv2", "gpl-2.0"), ("GPLv3", "gpl-3.0"), ("CC BY-SA 4.0", "cc-by-sa"), ("SPDX-License-Identifier: CC-BY-4.0", "cc-by"),
+    ("SPDX-License-Identifier: BSL-1.0", "boost"), ("Creative Commons Attribution-ShareAlike 4.0 International", "cc-by-sa"),
+    ("subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"), ("distributed under python", ""), ("distributed under the Python license", "python"),
+])
+def test_common_forms_of_notices(table, text, label):
+    found = licenses.license_labels(table([(1, f"word {text} word")])).first().labels.split(",")
+    assert label in found
+
+
+def test_many_notices_in_one_text(table):
+    row = licenses.scan_licenses(table([(1, "see the mit license now " * 20_000)])).selectExpr("n_words", "size(phrases) as n", "phrases[19999].start as last", "size(detections) as d").first()
+    assert tuple(row) == (100_000, 20_000, 99_997, 20_000)
