@@ -79,14 +79,14 @@ NAMES = [
     ("elastic", " elastic", r"elastic"),
     ("cc0", " cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("cc-by", " attribution| cc by", r"(?:(?:creative commons|cc) attribution(?: \d \d)?(?: international| unported| generic)?|cc by(?: \d \d)?)"),
-    ("cc-by-sa", " share| cc by sa", r"(?:(?:creative commons|cc) attribution share ?alike(?: \d \d)?(?: international| unported| generic)?|cc by sa(?: \d \d)?)"),
-    ("cc-by-nd", " no| cc by nd", r"(?:(?:creative commons|cc) attribution no ?deriv(?:ative)?s(?: \d \d)?(?: international| unported| generic)?|cc by nd(?: \d \d)?)"),
-    ("cc-by-nc", " non| cc by nc", r"(?:(?:creative commons|cc) attribution non ?commercial(?: \d \d)?(?: international| unported| generic)?|cc by nc(?: \d \d)?)"),
-    ("cc-by-nc-sa", " share| cc by nc sa", r"(?:(?:creative commons|cc) attribution non ?commercial share ?alike(?: \d \d)?(?: international| unported| generic)?|cc by nc sa(?: \d \d)?)"),
+    ("cc-by-sa", " attribution share| cc by sa", r"(?:(?:creative commons|cc) attribution share ?alike(?: \d \d)?(?: international| unported| generic)?|cc by sa(?: \d \d)?)"),
+    ("cc-by-nd", " attribution no| cc by nd", r"(?:(?:creative commons|cc) attribution no ?deriv(?:ative)?s(?: \d \d)?(?: international| unported| generic)?|cc by nd(?: \d \d)?)"),
+    ("cc-by-nc", " attribution non| cc by nc", r"(?:(?:creative commons|cc) attribution non ?commercial(?: \d \d)?(?: international| unported| generic)?|cc by nc(?: \d \d)?)"),
+    ("cc-by-nc-sa", " attribution non| cc by nc sa", r"(?:(?:creative commons|cc) attribution non ?commercial share ?alike(?: \d \d)?(?: international| unported| generic)?|cc by nc sa(?: \d \d)?)"),
 ]
 
 # Names that are also ordinary words or products; only the word "license" after them makes a notice of them.
-PLAIN_WORDS = {"boost", "artistic", "python", "php", "ruby", "openssl", "postgresql", "x11", "vim", "elastic", "zlib", "libpng"}
+PLAIN_WORDS = {"boost", "artistic", "python", "php", "ruby", "openssl", "postgresql", "x11", "vim", "elastic"}
 
 # Wordings around a name: rank (0 is the highest), confidence, fragments of which every match holds one, and pattern.
 WORDINGS = [

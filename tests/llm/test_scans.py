@@ -51,8 +51,8 @@ def matches(pattern):
             if pattern[at] == "|":
                 found, own, at = found + own, [""], at + 1
                 continue
-            if pattern.startswith("(?:", at):
-                part, at = choices(at + 3)
+            if pattern[at] == "(":
+                part, at = choices(at + (3 if pattern.startswith("(?:", at) else 1))
                 at += 1
             elif pattern[at] == "[":
                 end = pattern.index("]", at)
