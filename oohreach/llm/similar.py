@@ -1,16 +1,16 @@
 """Similarity join on word shingles: a grouped prefix join with a Jaccard limit.
 
 A document is its set of distinct five-word shingles (after lower-casing A-Z).
-Documents with equal sets, and so with equal prefixes and sizes, are one group
-from the start and are never compared with each other.
+Documents with equal sets are one set from the start and are never compared with
+each other.
 
 Two sets that are similar enough must share one of the rarest shingles of
-each: its prefix. Shingles that only one group has come first in that order, so
-a group with enough of them has no partner and drops out. The others are
-linked along their prefix shingles if their sizes allow it, which gives blocks
-that hold every similar pair. In a block, all groups are compared with one
-pivot at a time. Distances obey the triangle inequality, so most pairs are
-decided by their distances to the pivot and need no comparison.
+each: its prefix. Shingles that only one set has come first in that order, so
+a set with enough of them has no partner and drops out. Sets with the same
+prefix and size form one group. Groups that share a prefix shingle are paired
+if their sizes, and the places of that shingle, allow a similar pair. Only then
+are the groups' members compared, shingle by shingle. Members that links
+already join are not compared again.
 
 The result is exact but for collisions of hashes. Null and empty texts and
 texts without words are linked with nothing, not even with each other.
@@ -20,6 +20,8 @@ Repeated rows are linked like other equal texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oohreach.operators.components import connected_components
-from oohreach.llm.deal import Columns, deal, pack, shuffle_partitions, unpack
+from oohreach.llm.deal import Columns, deal, pack, shuffle_partitions, take_ranges, unpack
 from oohreach.llm.scan import FOLDED_VALUES, NOT_SPACE, mix, run_hashes, text_chunks, window_starts, words_of
 from oohreach.session import materialize
 
@@ -36,8 +38,8 @@ SHINGLE = 5
 # Two sets are linked if 100 * intersection >= PERCENT * union.
 PERCENT = 75
 
-# Shingles of a block that one task takes; larger blocks are compared with their pivots by many tasks.
-TASK_SHINGLES = 20_000_000
+# Sets of two slices are compared in one task; slices hold about so many bytes.
+SLICE_BYTES = 32_000_000
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -84,7 +86,7 @@ def set_keys(docs: DataFrame) -> DataFrame:
 
 
 def shared_shingles(docs: DataFrame) -> DataFrame:
-    """Groups that may have a partner: key, size, prefix length and shared shingles from the rarest on."""
+    """Sets that may have a partner: key, size, prefix length and shared shingles from the rarest on."""
     parts = shuffle_partitions(docs)
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
@@ -147,110 +149,157 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
     return shared.repartition(parts, "part").mapInArrow(gather, "key long, size long, prefix long, shingles binary")
 
 
-def block_links(groups: DataFrame) -> DataFrame:
-    """Links (a, b) that join all groups which share a prefix shingle and are near enough in size."""
+def prefix_groups(sets: DataFrame) -> DataFrame:
+    """``sets`` with the group of each: sets of one size with the same prefix are one group."""
+    return sets.withColumn("group", F.xxhash64("size", "prefix", F.expr("substring(shingles, 1, cast(8 * prefix as int))")))
+
+
+def group_pairs(groups: DataFrame, typical: bool) -> DataFrame:
+    """Pairs (a, b) of groups that share a prefix shingle and may be similar by size and by that shingle's places.
+
+    With ``typical``, a is the group with the fewest shingles of its own among those of about one size that share the
+    shingle, which is as many pairs as there are prefix shingles at most. Otherwise pairs of one class are left out.
+    """
     parts = shuffle_partitions(groups)
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
-        lists = [np.frombuffer(x, np.uint64)[:n] for x, n in zip(batch.column("shingles").to_pylist(), batch.column("prefix").to_pylist(), strict=True)]
+        lists = [np.frombuffer(x, np.uint64) for x in batch.column("prefix_shingles").to_pylist()]
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        shingle = np.concatenate(lists) if lists else np.zeros(0, np.uint64)
-        key, size = (np.repeat(batch.column(x).to_numpy(), counts) for x in ("key", "size"))
-        yield (mix(shingle) % np.uint64(parts)).astype(np.int64), {"shingle": shingle, "key": key, "size": size}
+        if counts.sum():
+            shingle = np.concatenate(lists)
+            of = np.repeat(np.arange(len(lists)), counts)
+            size, own, group, known = (batch.column(x).to_numpy()[of] for x in ("size", "own", "group", "class"))
+            place = own + np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield (mix(shingle) % np.uint64(parts)).astype(np.int64), {
+                "shingle": shingle, "size": size.astype(np.int32), "own": own.astype(np.int32), "place": place.astype(np.int32), "class": known, "group": group}
 
     def receive(got: Columns) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((got["size"], got["shingle"]))
-        shingle, key, size = (got[x][order] for x in ("shingle", "key", "size"))
-        new = np.ones(len(key), bool)
-        new[1:] = (shingle[1:] != shingle[:-1]) | (100 * size[:-1] < PERCENT * size[1:])
-        begins = np.flatnonzero(new)
-        least = np.repeat(np.minimum.reduceat(key, begins), np.diff(np.append(begins, len(key))))
-        pairs = np.unique(np.column_stack([key, least])[key != least], axis=0)
-        yield pa.RecordBatch.from_pydict({"a": np.ascontiguousarray(pairs[:, 0]), "b": np.ascontiguousarray(pairs[:, 1])})
-
-    return deal(groups, send, {"shingle": "<u8", "key": "<i8", "size": "<i8"}, receive, "a long, b long", parts)
-
-
-def overlap(pivot: np.ndarray, shingles: np.ndarray, edge: np.ndarray) -> np.ndarray:
-    """How many of each set's shingles the pivot has."""
-    pivot = np.sort(pivot)
-    hit = pivot[np.minimum(np.searchsorted(pivot, shingles), len(pivot) - 1)] == shingles
+        groups, number = np.unique(got["group"], return_inverse=True)
+        size, known = got["size"].astype(np.int64), np.unique(got["class"], return_inverse=True)[1]
+        # How many shingles a set can share from this one on.
+        rest = size - got["place"]
+
+        def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return (100 + PERCENT) * np.minimum(rest[a], rest[b]) >= PERCENT * (size[a] + size[b])
+
+        def pairs(codes: list[np.ndarray]) -> pa.RecordBatch:
+            code = np.unique(np.concatenate(codes)) if codes else np.zeros(0, np.int64)
+            return pa.RecordBatch.from_pydict({"a": groups[code // len(groups)], "b": groups[code % len(groups)]})
+
+        if typical:
+            band = np.floor(np.log(size) / np.log(100 / PERCENT)).astype(np.int64)
+            order = np.lexsort((number, got["own"] / size, band, got["shingle"]))
+            new = np.concatenate([[True], (got["shingle"][order][1:] != got["shingle"][order][:-1]) | (band[order][1:] != band[order][:-1])])
+            head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+            keep = (head != order) & alike(head, order)
+            yield pairs([number[head[keep]] * len(groups) + number[order[keep]]])
+            return
+
+        order = np.lexsort((size, got["shingle"]))
+        opens = np.flatnonzero(np.concatenate([[True], got["shingle"][order][1:] != got["shingle"][order][:-1]]))
+        several = np.minimum.reduceat(known[order], opens) != np.maximum.reduceat(known[order], opens)
+        order = order[np.repeat(several, np.diff(np.append(opens, len(order))))]
+        # Each entry meets the next one, then the one after it, until the sizes differ too much.
+        low, step, codes, held = np.arange(len(order)), 0, [], 0
+        while len(low):
+            step += 1
+            low = low[low + step < len(order)]
+            a, b = order[low], order[low + step]
+            near = (got["shingle"][a] == got["shingle"][b]) & (100 * size[a] >= PERCENT * size[b])
+            low, a, b = low[near], a[near], b[near]
+            keep = (known[a] != known[b]) & alike(a, b)
+            first, second = np.minimum(number[a[keep]], number[b[keep]]), np.maximum(number[a[keep]], number[b[keep]])
+            codes.append(first * len(groups) + second)
+            held += len(first)
+            if held > 2_000_000:
+                yield pairs(codes)
+                codes, held = [], 0
+        yield pairs(codes)
+
+    types = {"shingle": "<u8", "size": "<i4", "own": "<i4", "place": "<i4", "class": "<i8", "group": "<i8"}
+    return deal(groups, send, types, receive, "a long, b long", parts).distinct()
+
+
+def overlap(one: np.ndarray, shingles: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """How many of each set's shingles the set ``one`` has."""
+    one = np.sort(one)
+    hit = one[np.minimum(np.searchsorted(one, shingles), len(one) - 1)] == shingles
     sums = np.concatenate([[0], np.cumsum(hit)])
     return sums[edge[1:]] - sums[edge[:-1]]
 
 
-def undecided(share: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Which groups may still have a link that the pivot does not explain; ``share`` is the similarity to it."""
-    apart = 1 - share
-    if linked.all():
-        return np.zeros(len(share), bool)
-    return ~linked | (apart >= apart[~linked].min() - (1 - PERCENT / 100) - 1e-9)
-
-
-def link_block(keys: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join exactly the groups of a block which similar pairs connect."""
-    active, links, root = np.argsort(keys, kind="stable"), [], np.arange(len(keys))
-    while len(active) > 1 and (root[active] != root[active[0]]).any():
-        pivot, rest = active[0], active[1:]
-        edge = np.concatenate([[0], np.cumsum([len(sets[k]) for k in rest])])
-        common = overlap(sets[pivot], np.concatenate([sets[k] for k in rest]), edge)
-        union = sizes[pivot] + sizes[rest] - common
-        linked = 100 * common >= PERCENT * union
-        for k in rest[linked]:
-            if root[k] != root[pivot]:
-                links.append((int(keys[k]), int(keys[pivot])))
-                root[root == root[k]] = root[pivot]
-        active = rest[undecided(common / union, linked)]
-    return links
-
-
-def similar_links(groups: DataFrame, blocks: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFrame:
-    """Links (a, b) between similar groups that connect all that similar pairs connect."""
-    members = materialize(groups.select("key", "size", "shingles").join(blocks.select(F.col("node").alias("key"), F.col("root").alias("block")), "key"))
-    held = F.sum(F.octet_length("shingles") / 8)
-    found = []
-    while True:
-        large = members.groupBy("block").agg(held.alias("held"), F.min("key").alias("pivot")).filter(F.col("held") > task_shingles).drop("held")
-        large = materialize(large)
-        if large.isEmpty():
-            break
-        # A block too large for one task: its groups meet the pivot wherever they are.
-        pivots = members.join(large.withColumnRenamed("pivot", "key"), ["block", "key"]).select(
-            "block", F.col("key").alias("pivot"), F.col("size").alias("pivot_size"), F.col("shingles").alias("pivot_shingles"))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                common = [int(overlap(np.frombuffer(p, np.uint64), x := np.frombuffer(s, np.uint64), np.array([0, len(x)]))[0])
-                          for p, s in zip(batch.column("pivot_shingles").to_pylist(), batch.column("shingles").to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_pydict({**{x: batch.column(x) for x in ("block", "key", "size", "shingles", "pivot")},
-                                                  "common": pa.array(common, pa.int64()), "both": batch.column("size").to_numpy() + batch.column("pivot_size").to_numpy() - np.array(common, np.int64)})
-
-        met = materialize(members.join(pivots, "block").filter("key <> pivot").mapInArrow(
-            compare, "block long, key long, size long, shingles binary, pivot long, common long, both long"))
-        linked, apart = F.col("common") * 100 >= F.col("both") * PERCENT, 1 - F.col("common") / F.col("both")
-        found.append(met.filter(linked).select(F.col("key").alias("a"), F.col("pivot").alias("b")))
-        nearest = met.filter(~linked).groupBy("block").agg(F.min(apart).alias("nearest"))
-        open_ = met.join(nearest, "block").filter(~linked | (apart >= F.col("nearest") - (1 - PERCENT / 100) - 1e-9))
-        members = materialize(members.join(large, "block", "left_anti").select("key", "size", "shingles", "block")
-                              .union(open_.select("key", "size", "shingles", "block")))
-
-    def link(table: pa.Table) -> pa.Table:
-        keys, sizes = table.column("key").to_numpy(), table.column("size").to_numpy()
-        pairs = link_block(keys, sizes, [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()])
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
-
-    links = members.groupBy("block").applyInArrow(link, "a long, b long")
-    for more in found:
-        links = links.union(more)
-    return links
-
-
-def similar_classes(docs: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+def verify_members(pairs: pa.Table, members: pa.Table) -> pa.Table:
+    """Links between similar members of paired groups; pairs that earlier links already join are passed over."""
+    members = members.sort_by([("group", "ascending"), ("key", "ascending")])
+    group, key, size = (members.column(x).to_numpy() for x in ("group", "key", "size"))
+    sets = [np.frombuffer(x, np.uint64) for x in members.column("shingles").to_pylist()]
+    root = np.unique(members.column("class").to_numpy(), return_inverse=True)[1]
+    pairs = pairs.sort_by([("a", "ascending"), ("b", "ascending")])
+    a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
+    low, high = np.searchsorted(group, b, "left"), np.searchsorted(group, b, "right")
+    edges = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1], [True]]))
+    links = []
+    for begin, end in pairwise(edges):
+        others = take_ranges(np.arange(len(group)), low[begin:end], high[begin:end])
+        for one in range(*np.searchsorted(group, [a[begin], a[begin] + 1])):
+            rest = others[root[others] != root[one]]
+            if not len(rest):
+                continue
+            edge = np.concatenate([[0], np.cumsum([len(sets[k]) for k in rest])])
+            common = overlap(sets[one], np.concatenate([sets[k] for k in rest]), edge)
+            for k in rest[100 * common >= PERCENT * (size[one] + size[rest] - common)]:
+                if root[k] != root[one]:
+                    links.append((key[one], key[k]))
+                    root[root == root[k]] = root[one]
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+
+def member_links(pairs: DataFrame, members: DataFrame, slices: int) -> DataFrame:
+    """Links (a, b) between similar members of paired groups.
+
+    Members are dealt into slices by their keys, and each pair of slices is a task of its own. It gets only the members
+    that its pairs of groups name, so a large group or one with many partners is spread like all others.
+    """
+    members = members.withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(slices)))
+    homes = members.select("group", "slice").distinct()
+    placed = (pairs.join(homes.select(F.col("group").alias("a"), F.col("slice").alias("slice_a")), "a")
+              .join(homes.select(F.col("group").alias("b"), F.col("slice").alias("slice_b")), "b")
+              .withColumn("cell", F.col("slice_a") * slices + F.col("slice_b")))
+    placed = materialize(placed)
+    named = placed.select("cell", F.explode(F.array(F.struct(F.col("a").alias("group"), F.col("slice_a").alias("slice")),
+                                                    F.struct(F.col("b").alias("group"), F.col("slice_b").alias("slice")))).alias("home"))
+    held = named.select("cell", "home.*").distinct().join(members, ["group", "slice"]).select(F.col("cell").alias("goal"), "group", "key", "size", "class", "shingles")
+    return placed.select("cell", "a", "b").groupBy("cell").cogroup(held.groupBy("goal")).applyInArrow(verify_members, "a long, b long")
+
+
+def similar_links(sets: DataFrame, slices: int | None = None) -> DataFrame:
+    """Links (a, b) between similar sets that connect all that similar pairs connect."""
+    if slices is None:
+        held = sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
+        slices = max(isqrt(shuffle_partitions(sets)) + 1, held // SLICE_BYTES + 1)
+    members = materialize(prefix_groups(sets).withColumn("class", F.col("key")))
+
+    def groups(members: DataFrame) -> DataFrame:
+        one = F.min("class") == F.max("class")
+        return members.groupBy("group").agg(
+            F.min("size").alias("size"), F.min(F.col("size") - F.octet_length("shingles") / 8).cast("long").alias("own"), F.count("*").alias("n"),
+            F.min(F.expr("substring(shingles, 1, cast(8 * prefix as int))")).alias("prefix_shingles"), F.when(one, F.min("class")).otherwise(F.col("group")).alias("class"))
+
+    # First every group meets the typical ones among its neighbours, and large groups are compared within themselves.
+    # That joins nearly all copies of a text, so that few pairs are left to be compared.
+    first = groups(members)
+    within = first.filter("n > 1").select(F.col("group").alias("a"), F.col("group").alias("b"))
+    links = materialize(member_links(group_pairs(first, typical=True).union(within), members, slices))
+    roots = connected_components(links).select(F.col("node").alias("key"), "root")
+    members = materialize(members.join(roots, "key", "left").withColumn("class", F.coalesce("root", "key")).drop("root"))
+    return links.union(member_links(group_pairs(groups(members), typical=False), members, slices))
+
+
+def similar_classes(docs: DataFrame, slices: int | None = None) -> DataFrame:
     """One row per document: doc_id, row_key, n_shingles, and the root and smallest doc_id of its class."""
     sets = materialize(set_keys(docs))
-    groups = materialize(shared_shingles(docs))
-    blocks = connected_components(block_links(groups))
-    roots = connected_components(similar_links(groups, blocks, task_shingles)).select(F.col("node").alias("key"), "root")
+    shared = materialize(shared_shingles(docs))
+    roots = connected_components(similar_links(shared, slices)).select(F.col("node").alias("key"), "root")
     classes = (sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("least")).join(roots, "key", "left")
                .select("key", "least", F.coalesce("root", "key").alias("root")))
     named = classes.join(classes.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("key", "root", "component_id")
@@ -259,9 +308,9 @@ def similar_classes(docs: DataFrame, task_shingles: int = TASK_SHINGLES) -> Data
             .select("doc_id", "row_key", "n_shingles", F.when(linked, F.col("root")).alias("root"), F.when(linked, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def similar_documents(docs: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+def similar_documents(docs: DataFrame, slices: int | None = None) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
-    return similar_classes(docs, task_shingles).select("doc_id", "n_shingles", "component_id")
+    return similar_classes(docs, slices).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ def expected(texts):
     return sorted(((doc_id, len(own), least.get(find(k)) if own else doc_id) for k, ((doc_id, _), own) in enumerate(zip(texts, sets, strict=True))), key=repr)
 
 
-@pytest.mark.parametrize("task_shingles", [similar.TASK_SHINGLES, 4_000])
-def test_classes(docs, texts, found, task_shingles):
-    """The low limit spreads every block over many tasks."""
-    assert found(similar.similar_documents(docs, task_shingles), "doc_id", "n_shingles", "component_id") == expected(texts)
+@pytest.mark.parametrize("slices", [None, 1, 5])
+def test_classes(docs, texts, found, slices):
+    """Many slices spread every group over many tasks."""
+    assert found(similar.similar_documents(docs, slices), "doc_id", "n_shingles", "component_id") == expected(texts)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, "a")]])
