@@ -220,11 +220,12 @@ def group_pairs(groups: DataFrame, typical: bool) -> DataFrame:
     return deal(groups, send, types, receive, "a long, b long", parts).distinct()
 
 
-def overlap(one: np.ndarray, shingles: np.ndarray, edge: np.ndarray) -> np.ndarray:
-    """How many of each set's shingles the set ``one`` has."""
-    one = np.sort(one)
+def overlap(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many of each other set's shingles the set ``one`` has."""
+    one, shingles = np.sort(one), np.concatenate(others)
     hit = one[np.minimum(np.searchsorted(one, shingles), len(one) - 1)] == shingles
     sums = np.concatenate([[0], np.cumsum(hit)])
+    edge = np.concatenate([[0], np.cumsum([len(x) for x in others])])
     return sums[edge[1:]] - sums[edge[:-1]]
 
 
@@ -233,6 +234,7 @@ def verify_members(pairs: pa.Table, members: pa.Table) -> pa.Table:
     members = members.sort_by([("group", "ascending"), ("key", "ascending")])
     group, key, size = (members.column(x).to_numpy() for x in ("group", "key", "size"))
     sets = [np.frombuffer(x, np.uint64) for x in members.column("shingles").to_pylist()]
+    held = np.array([len(x) for x in sets])
     root = np.unique(members.column("class").to_numpy(), return_inverse=True)[1]
     pairs = pairs.sort_by([("a", "ascending"), ("b", "ascending")])
     a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
@@ -245,8 +247,13 @@ def verify_members(pairs: pa.Table, members: pa.Table) -> pa.Table:
             rest = others[root[others] != root[one]]
             if not len(rest):
                 continue
-            edge = np.concatenate([[0], np.cumsum([len(sets[k]) for k in rest])])
-            common = overlap(sets[one], np.concatenate([sets[k] for k in rest]), edge)
+            # The rarest shingles tell most pairs apart: at best all others are shared.
+            common = overlap(sets[one], [sets[k][:size[k] // 4 + 1] for k in rest])
+            best = common + np.maximum(held[rest] - size[rest] // 4 - 1, 0)
+            rest = rest[(100 + PERCENT) * best >= PERCENT * (size[one] + size[rest])]
+            if not len(rest):
+                continue
+            common = overlap(sets[one], [sets[k] for k in rest])
             for k in rest[100 * common >= PERCENT * (size[one] + size[rest] - common)]:
                 if root[k] != root[one]:
                     links.append((key[one], key[k]))
