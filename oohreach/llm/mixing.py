@@ -4,9 +4,9 @@ Each source gets a share of the corpus's words by its weight, at most
 ``max_copies`` times its own size; what a source cannot use goes to the
 others. Within a source, documents are counted by exact length. Whole copies
 of the source come first; the rest of its budget is filled in proportion to
-those counts, and a bounded knapsack closes the last gap, if need be with
-further copies. Which documents of a
-length are taken follows from a seeded hash, so reruns agree.
+those counts, and a bounded knapsack closes the last gap. Documents of all
+lengths serve for that, and further copies only where single ones can't. Which
+documents of a length are taken follows from a seeded hash, so reruns agree.
 
 Null and empty texts have no words and add none. A null source is a source of
 its own. Rows with equal id and text are taken or left together.
@@ -37,14 +37,19 @@ def source_targets(sizes: list[int], weights: list[float], max_copies: int) -> l
     return target
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, exact_below: int = 8_192, seed: int = 11) -> np.ndarray:
-    """How many documents of each length to take so that their words come as near below ``budget`` as possible."""
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, further: int = 0, exact_below: int = 8_192, seed: int = 11) -> np.ndarray:
+    """How many documents of each length to take so that their words come as near below ``budget`` as possible.
+
+    All lengths are drawn from alike. Up to ``further`` more copies of each document serve only to close a gap that
+    single ones leave.
+    """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
     take = np.array([int(c) * budget // total for c in counts])
     left = budget - int((lengths * take).sum())
-    for k in np.random.default_rng(seed).permutation(len(lengths)):
+    order = np.random.default_rng(seed).permutation(len(lengths))
+    for k in order:
         if left <= exact_below:
             break
         if take[k] < counts[k] and lengths[k] <= left:
@@ -54,15 +59,16 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, exact_below
     # reached[w]: the item that first made w words reachable.
     reached, items = np.full(left + 1, -1), []
     reached[0] = -2
-    for k in np.flatnonzero((take < counts) & (lengths <= left)):
-        spare, some = min(int(counts[k] - take[k]), left // int(lengths[k])), 1
-        while spare > 0 and reached[left] == -1:
-            some = min(some, spare)
-            words = some * int(lengths[k])
-            fresh = np.flatnonzero((reached[:left + 1 - words] != -1) & (reached[words:] == -1)) + words if words <= left else []
-            reached[fresh] = len(items)
-            items.append((k, some, words))
-            spare, some = spare - some, some * 2
+    for free in (counts - take, counts * further):
+        for k in order[(free > 0)[order] & (lengths <= left)[order]]:
+            spare, some = min(int(free[k]), left // int(lengths[k])), 1
+            while spare > 0 and reached[left] == -1:
+                some = min(some, spare)
+                words = some * int(lengths[k])
+                fresh = np.flatnonzero((reached[:left + 1 - words] != -1) & (reached[words:] == -1)) + words
+                reached[fresh] = len(items)
+                items.append((k, some, words))
+                spare, some = spare - some, some * 2
     at = int(np.flatnonzero(reached != -1)[-1])
     while at > 0:
         k, some, words = items[reached[at]]
@@ -95,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copie
         group = group.sort_values("size")
         budget = round(target - base * words) if base < max_copies else 0
         some = group[group["size"] > 0]
-        taken = pd.Series(fit_budget(some["size"].to_numpy(), some.n.to_numpy() * (max_copies - base), budget), index=some.index, dtype="int64")
+        taken = pd.Series(fit_budget(some["size"].to_numpy(), some.n.to_numpy(), budget, max(max_copies - base - 1, 0)), index=some.index, dtype="int64")
         taken = taken.reindex(group.index, fill_value=0)
         return pd.DataFrame({"origin": group.origin, "size": group["size"], "source_size": words, "target": target,
                              "base": base + taken // group.n, "extra": taken % group.n})

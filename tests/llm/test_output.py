@@ -35,6 +35,19 @@ def test_budget_is_met_as_nearly_as_lengths_allow(budget):
     assert int((take * lengths).sum()) == max(s for s in sums if s <= budget)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.4, 0.9])
+def test_single_copies_of_all_lengths_fill_a_budget(share):
+    lengths, counts = np.unique(np.random.default_rng(1).integers(1, 800, 300), return_counts=True)
+    budget = int(share * (lengths * counts).sum())
+    take = mixing.fit_budget(lengths, counts, budget, further=2)
+    assert (take <= counts).all() and (take * lengths).sum() == budget
+    assert abs(budget / take.sum() - np.average(lengths, weights=counts)) < 120
+
+
+def test_further_copies_close_a_gap():
+    assert mixing.fit_budget(np.array([4, 30]), np.array([1, 1]), 12, further=2).tolist() == [3, 0]
+
+
 def test_mix(docs, texts, found):
     mixed = mixing.mix_sources(docs).selectExpr("row.doc_id", "row.source", "size", "source_size", "target", "size * copies as taken").collect()
     assert sorted(((row.doc_id, row.size) for row in mixed), key=repr) == sorted(((k, len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))) for k, t in texts), key=repr)
