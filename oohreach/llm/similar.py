@@ -39,7 +39,7 @@ SHINGLE = 5
 PERCENT = 75
 
 # Sets of two slices are compared in one task; slices hold about so many bytes.
-SLICE_BYTES = 32_000_000
+SLICE_BYTES = 8_000_000
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -233,8 +233,10 @@ def verify_members(pairs: pa.Table, members: pa.Table) -> pa.Table:
     """Links between similar members of paired groups; pairs that earlier links already join are passed over."""
     members = members.sort_by([("group", "ascending"), ("key", "ascending")])
     group, key, size = (members.column(x).to_numpy() for x in ("group", "key", "size"))
-    sets = [np.frombuffer(x, np.uint64) for x in members.column("shingles").to_pylist()]
-    held = np.array([len(x) for x in sets])
+    packed = pa.concat_arrays(members.column("shingles").chunks).cast(pa.large_binary())
+    bounds = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset:packed.offset + len(packed) + 1] // 8
+    every, held = np.frombuffer(packed.buffers()[2], np.uint64, bounds[-1]), np.diff(bounds)
+    sets = [every[x:y] for x, y in pairwise(bounds)]
     root = np.unique(members.column("class").to_numpy(), return_inverse=True)[1]
     pairs = pairs.sort_by([("a", "ascending"), ("b", "ascending")])
     a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
