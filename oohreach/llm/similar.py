@@ -41,6 +41,9 @@ PERCENT = 75
 # Sets of two slices are compared in one task; slices hold about so many bytes.
 SLICE_BYTES = 8_000_000
 
+# Shingles are dealt into so many times the usual number of partitions: sorting them takes several times their size.
+SHINGLE_PARTS = 4
+
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text: (text number, hash) pairs in order, set sizes and a key of each set."""
@@ -87,7 +90,8 @@ def set_keys(docs: DataFrame) -> DataFrame:
 
 def shared_shingles(docs: DataFrame) -> DataFrame:
     """Sets that may have a partner: key, size, prefix length and shared shingles from the rarest on."""
-    parts = shuffle_partitions(docs)
+    homes = shuffle_partitions(docs)
+    parts = SHINGLE_PARTS * homes
 
     def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
         for _, _, data, bounds in text_chunks(batch.column("text")):
@@ -121,12 +125,12 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             for some in np.array_split(np.argsort(g, kind="stable"), max(1, len(g) // 500_000)):
                 if len(some):
                     low = np.frombuffer(s[some].tobytes(), np.uint8).reshape(-1, 8)[:, :5]
-                    source = np.full(len(some), whole, np.uint16)
-                    yield pack((keys[g[some]].view(np.uint64) % np.uint64(parts)).astype(np.int64),
+                    source = np.tile(np.frombuffer(int(whole).to_bytes(3, "little"), np.uint8), (len(some), 1))
+                    yield pack((keys[g[some]].view(np.uint64) % np.uint64(homes)).astype(np.int64),
                                {"low": low, "source": source, "key": keys[g[some]], "size": sizes[g[some]], "rarity": rarity[some]})
 
     types = {"low": "u1", "key": "<i8", "size": "<i4"}
-    back = {"low": "u1", "source": "<u2", "key": "<i8", "size": "<i4", "rarity": "u1"}
+    back = {"low": "u1", "source": "u1", "key": "<i8", "size": "<i4", "rarity": "u1"}
     shared = deal(docs.select("text"), send, types, receive, "part int, " + ", ".join(f"{x} binary" for x in back), parts)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +138,7 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
         if not len(got["key"]):
             return
         shingle = np.zeros((len(got["key"]), 8), np.uint8)
-        shingle[:, :5], shingle[:, 5:7] = got["low"].reshape(-1, 5), got["source"].view(np.uint8).reshape(-1, 2)
+        shingle[:, :5], shingle[:, 5:] = got["low"].reshape(-1, 5), got["source"].reshape(-1, 3)
         shingle = shingle.view(np.uint64).ravel()
         order = np.lexsort((mix(shingle), got["rarity"], got["key"]))
         key, shingle = got["key"][order], shingle[order]
@@ -146,7 +150,7 @@ def shared_shingles(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"key": key[edge[some]], "size": size[some], "prefix": left[some],
                                               "shingles": pa.array([raw[8 * edge[k]:8 * edge[k + 1]] for k in some], pa.binary())})
 
-    return shared.repartition(parts, "part").mapInArrow(gather, "key long, size long, prefix long, shingles binary")
+    return shared.repartition(homes, "part").mapInArrow(gather, "key long, size long, prefix long, shingles binary")
 
 
 def prefix_groups(sets: DataFrame) -> DataFrame:
