@@ -7,9 +7,12 @@ import math
 import os
 import random
 import tempfile
+from dataclasses import replace
 from datetime import datetime
 
-from oohreach.config import EARTH_RADIUS_M
+import pytest
+
+from oohreach.config import DEFAULT, EARTH_RADIUS_M
 from oohreach.functions.geo import haversine_m
 from oohreach.operators import calibration
 from oohreach.operators.spatial import within_radius
@@ -33,7 +36,8 @@ def test_haversine_null_and_zero(spark):
     assert math.isclose(got[2], _hav(0, 0, 0, 1), rel_tol=1e-12)
 
 
-def test_within_radius_equals_brute_force(spark):
+@pytest.mark.parametrize("settings", [DEFAULT, replace(DEFAULT, max_broadcast_rows=0)], ids=["broadcast", "shuffled"])
+def test_within_radius_equals_brute_force(spark, settings):
     rnd = random.Random(7)
     sites = [(f"s{i}", -6.2 + rnd.uniform(-0.01, 0.01), 106.8 + rnd.uniform(-0.01, 0.01)) for i in range(30)]
     # Odd sites: near the antimeridian, at a pole, and one with a missing coordinate.
@@ -42,10 +46,12 @@ def test_within_radius_equals_brute_force(spark):
     pts += [("x1", 0.0, -179.9999), ("x2", 89.9999, -170.0), ("x3", None, None), ("x4", 90.0 - 1e-7, 100.0)]
     s = spark.createDataFrame(sites, "sid string, site_latitude double, site_longitude double")
     p = spark.createDataFrame(pts, "pid string, latitude double, longitude double")
-    got = {(r.sid, r.pid) for r in within_radius(p, s, 100.0).collect()}
+    pairs = [(r.sid, r.pid) for r in within_radius(p, s, 100.0, settings=settings).collect()]
+    got = set(pairs)
     want = {(a, b) for a, la, lo in sites for b, pa, po in pts
             if None not in (la, lo, pa, po) and _hav(la, lo, pa, po) <= 100.0}
     assert got == want
+    assert len(pairs) == len(want)
     assert ("am", "x1") in got and ("pole", "x2") in got
 
 
