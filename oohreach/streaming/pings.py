@@ -11,13 +11,15 @@ Two jobs:
 
 * distinct pings: each distinct (id, datetime, latitude, longitude,
   device_os), nulls equal, is emitted once, at its first arrival, however
-  late a copy arrives later. The state holds one key per distinct ping, so a
-  cluster run should use the RocksDB state store (``state_store_conf``).
+  late a copy arrives later. The state holds one key per distinct ping.
 * site hourly exposure: impressions and reach per billboard and UTC clock
   hour. The arrival clock is the delivery's ``delivered_at``; a window closes
   once deliveries later than its end plus the closing delay have arrived, and
   is emitted exactly once then. Rows delivered after their window closed
   go to a quarantine table instead of being counted.
+
+Both keep one small state entry per ping or device, in RocksDB, so state may
+outgrow the memory of the executors.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ WINDOW_SCHEMA = T.StructType([
 ])
 _STATE_SCHEMA = T.StructType([
     T.StructField("impressions", T.LongType(), True),
-    T.StructField("device_ids", T.ArrayType(T.StringType(), True), True),
+    T.StructField("reach", T.LongType(), True),
     T.StructField("close_ms", T.LongType(), True),
 ])
 QUARANTINE_COLUMNS = ["id", "datetime", "latitude", "longitude", "device_os", "batch_id", "delivered_at",
@@ -83,6 +85,7 @@ def distinct_pings(stream: DataFrame) -> DataFrame:
 
 def run_distinct_pings(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> None:
     """Process every file landed so far, resuming from ``checkpoint_dir``, then stop."""
+    state_store_conf(spark)
     q = _sink(distinct_pings(read_ping_stream(spark, landing_dir)), out_dir, checkpoint_dir, "distinct_pings")
     q.awaitTermination()
 
@@ -127,51 +130,55 @@ def counted_pairs(rows: DataFrame, batches: DataFrame, billboards: DataFrame, se
                         F.unix_millis(start).alias("window_start_ms"), "device_id", "delivered_at")
 
 
-def _window_state_fn(close_after_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        site_id, site_name, window_start = key
-        if state.hasTimedOut:
-            impressions, ids, _ = state.get
-            state.remove()
-            yield pd.DataFrame({"billboard_id": [site_id], "billboard_name": [site_name],
-                                "window_start": [window_start], "impressions": [impressions],
-                                "reach": [len(ids)]})
-            return
-        if state.exists:
-            impressions, ids, close_ms = state.get
-            seen = set(ids)
-        else:
-            impressions, seen, close_ms = 0, set(), None
-        for pdf in batches:
-            impressions += len(pdf)
-            seen.update(pdf["device_id"].dropna().tolist())
-            if close_ms is None and len(pdf):
-                close_ms = int(pdf["window_start_ms"].iloc[0]) + _HOUR_MS + close_after_ms
-        state.update((impressions, sorted(seen), close_ms))
-        # Fires once the arrival clock (watermark on delivered_at) has passed the close time.
-        state.setTimeoutTimestamp(close_ms)
-
-    return update
+def _add_to_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        impressions, reach, _ = state.get
+        state.remove()
+        yield pd.DataFrame([(*key, impressions, reach)], columns=WINDOW_SCHEMA.names)
+        return
+    impressions, reach, close_ms = state.get if state.exists else (0, 0, None)
+    for pdf in batches:
+        impressions += int(pdf["impressions"].sum())
+        reach += int(pdf["reach"].sum())
+        if close_ms is None and len(pdf):
+            close_ms = int(pdf["close_ms"].iloc[0])
+    state.update((impressions, reach, close_ms))
+    # Fires once the arrival clock (watermark on delivered_at) has passed the close time.
+    state.setTimeoutTimestamp(close_ms)
 
 
 def site_hourly_windows(stream: DataFrame, batches: DataFrame, billboards: DataFrame,
                         settings: Settings = DEFAULT, radius_m: float = 100.0) -> DataFrame:
     """Closed (site, hour) windows with impressions and distinct devices, each emitted once.
 
+    Every pair is an impression, and the first pair of a device in a window also
+    counts for reach. Devices seen are single state entries, dropped when their
+    window closes, so a trigger touches only the devices that it brings. The
+    state of a window itself is two counts.
+
     The watermark stays just behind ``delivered_at``, so the rows of a delivery
-    that spans several triggers or runs are all counted; deliveries arrive in order. Per window the state holds the count and
-    the distinct device ids seen so far.
+    that spans several triggers or runs are all counted; deliveries arrive in
+    order. Windows close after the deliveries that they accept, so the second
+    watermark, on close times, is never the smaller one that Spark goes by.
     """
-    pairs = counted_pairs(stream, batches, billboards, settings, radius_m).withWatermark("delivered_at", "1 millisecond")
-    return pairs.groupBy(*WINDOW_KEY).applyInPandasWithState(
-        _window_state_fn(settings.window_close_hours * _HOUR_MS), WINDOW_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    close_ms = F.col("window_start_ms") + _HOUR_MS * (1 + settings.window_close_hours)
+    pairs = counted_pairs(stream, batches, billboards, settings, radius_m).withColumn("close_ms", close_ms)
+
+    def counts(rows: DataFrame, impressions: int, reach: int) -> DataFrame:
+        return rows.select(*WINDOW_KEY, "close_ms", "delivered_at", F.lit(impressions).alias("impressions"), F.lit(reach).alias("reach"))
+
+    seen = (pairs.where(F.col("device_id").isNotNull()).withColumn("closes_at", F.timestamp_millis("close_ms"))
+            .withWatermark("closes_at", "1 millisecond").dropDuplicates([*WINDOW_KEY, "device_id", "closes_at"]))
+    both = counts(pairs.withWatermark("delivered_at", "1 millisecond"), 1, 0).union(counts(seen, 0, 1))
+    return both.groupBy(*WINDOW_KEY).applyInPandasWithState(
+        _add_to_window, WINDOW_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_site_hourly_exposure(spark: SparkSession, landing_dir: str, batches: DataFrame, billboards: DataFrame,
                              out_dir: str, quarantine_dir: str, checkpoint_dir: str,
                              settings: Settings = DEFAULT) -> None:
     """Process every file landed so far into closed windows and quarantined rows, then stop."""
+    state_store_conf(spark)
     windows = site_hourly_windows(read_ping_stream(spark, landing_dir), batches, billboards, settings)
     late = late_rows(read_ping_stream(spark, landing_dir), batches, settings)
     q1 = _sink(windows, out_dir, f"{checkpoint_dir}/windows", "site_hourly_windows")
