@@ -6,9 +6,10 @@ share of all rows, so a plain ``Window.partitionBy("id")`` would put that share
 on one task. Devices with more than ``rows_per_device_slice`` timed rows are
 therefore cut into time slices that hold about equally many rows:
 
-1. Count rows per device (partial aggregation, skew-safe) and keep the heavy
-   ones. Count their rows per second, and begin a slice whenever the running
-   count has grown by ``rows_per_device_slice``.
+1. Count rows per group of devices, and then per device in the groups that are
+   large enough to hold a heavy one. So most ids are never shuffled for this.
+   Count the rows of heavy devices per second, and begin a slice whenever the
+   running count has grown by ``rows_per_device_slice``.
 2. Window by (id, slice). Inside a slice ``lag`` gives the predecessor.
 3. The first row of a slice takes the last row of the closest earlier
    slice of the same device, found from a table with one row per
@@ -21,8 +22,9 @@ transition, so they are carried through without windowing.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ from oohreach.session import materialize
 
 # Slices of one device at most; each row is compared with all their starts.
 _MAX_SLICES = 1000
+# Groups that devices are counted in before they are counted one by one.
+_DEVICE_GROUPS = 4096
 
 
 def with_slices(timed: DataFrame, settings: Settings) -> DataFrame:
@@ -41,7 +45,9 @@ def with_slices(timed: DataFrame, settings: Settings) -> DataFrame:
     # Every slice but a device's last holds ``limit`` rows and more, so the tables that are
     # broadcast here have about one short entry for each two million rows of the input.
     limit, second = settings.rows_per_device_slice, F.unix_seconds("datetime")
-    heavy = (timed.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+    group = F.pmod(F.xxhash64("id"), F.lit(_DEVICE_GROUPS))
+    large = timed.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+    heavy = (timed.join(F.broadcast(large), group == F.col("_group"), "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
              .select(F.col("id").alias("_hid"), F.greatest(F.lit(limit), F.ceil(F.col("_n") / _MAX_SLICES)).alias("_rows")))
     same = F.col("id").eqNullSafe(F.col("_hid"))
     so_far = F.sum("_n").over(Window.partitionBy("_hid").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1))
@@ -139,7 +145,7 @@ def drop_speed_anomalies(master: DataFrame, settings: Settings = DEFAULT) -> Dat
     return speed_flagged(master, settings).where(~F.col("_too_fast")).drop("_too_fast")
 
 
-_STACK = "id string, _slice int, _place int, _us long, _lat double, _lon double, _pass double"
+_STACK = "id string, _slice int, _place int, _us long, latitude double, longitude double, _pass double"
 
 
 def _too_fast(earlier: tuple, later: tuple, max_kmh: float) -> bool:
@@ -175,50 +181,79 @@ def removal_passes(points: list[tuple], stack: list[tuple], max_kmh: float) -> l
     return passes
 
 
+def _judged(batches: Iterator[pa.RecordBatch], max_kmh: float) -> Iterator[tuple[pa.RecordBatch, list[bool], list[tuple]]]:
+    """Each batch with its rows that no pass removes, and the (id, slice, stack) that ended in it.
+
+    Slices come one after another, in time order. In front of a slice's rows
+    stands the stack that the slice before it left: the rows with a ``_place``.
+    """
+    key, stack = None, []
+    for batch in batches:
+        ids, slices, starts = (batch.column(x).to_pylist() for x in ("id", "_slice", "_pass"))
+        points = list(zip(*[batch.column(x).to_numpy(zero_copy_only=False).tolist() for x in ("_us", "latitude", "longitude")], strict=True))
+        kept, ended, at = [], [], 0
+        while at < len(ids):
+            if (ids[at], slices[at]) != key:
+                if key is not None:
+                    ended.append((*key, stack))
+                key, stack = (ids[at], slices[at]), []
+            if starts[at] is not None:
+                stack.append((*points[at], starts[at]))
+                kept.append(False)
+                at += 1
+                continue
+            end = at + 1
+            while end < len(ids) and ids[end] == key[0] and slices[end] == key[1]:
+                end += 1
+            kept += map(math.isinf, removal_passes(points[at:end], stack, max_kmh))
+            at = end
+        yield batch, kept, ended
+    if key is not None:
+        yield None, [], [(*key, stack)]
+
+
 def iterative_speed_filter(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The rows left when the one-pass speed filter is repeated until a pass removes nothing.
 
     One scan of a device in time order finds for every row the pass that
-    removes it. Only devices that lose a row in the first pass are scanned.
-    The slices of a heavy device are scanned side by side, each from the stack
-    that the slice before it left, until no stack changes.
+    removes it. A task scans all its devices in one go. The slices of a heavy
+    device are scanned side by side, each from the stack that the slice before
+    it left, until no stack changes.
     """
-    flagged = materialize(speed_flagged(master, settings))
-    active = flagged.where("_too_fast").select(F.col("id").alias("_aid")).distinct()
-    same, timed = F.col("id").eqNullSafe(F.col("_aid")), F.col("datetime").isNotNull()
-    rows = flagged.drop("_too_fast")
-    settled = rows.where(timed).join(active, same, "left_anti").unionByName(rows.where(~timed))
-    sliced = materialize(with_slices(rows.where(timed).join(active, same, "left_semi"), settings).withColumn("_us", F.unix_micros("datetime")))
-    limit, key, columns = settings.max_speed_kmh, ["id", "_slice"], master.columns
-
-    def scan(group: pd.DataFrame, before: pd.DataFrame) -> tuple[pd.DataFrame, list[float], list[tuple]]:
-        group = group.sort_values("_us")
-        stack = list(before.sort_values("_place")[["_us", "_lat", "_lon", "_pass"]].itertuples(index=False, name=None))
-        return group, removal_passes(list(zip(group["_us"], group["latitude"], group["longitude"], strict=True)), stack, limit), stack
-
-    def left_stack(group: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
-        if group.empty:
-            return pd.DataFrame(columns=["id", "_slice", "_place", "_us", "_lat", "_lon", "_pass"])
-        group, _, stack = scan(group, before)
-        out = pd.DataFrame(stack, columns=["_us", "_lat", "_lon", "_pass"])
-        return out.assign(id=group["id"].iloc[0], _slice=group["_slice"].iloc[0], _place=range(len(out)))[["id", "_slice", "_place", "_us", "_lat", "_lon", "_pass"]]
-
-    def kept(group: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
-        group, passes, _ = scan(group, before)
-        return group.loc[[math.isinf(x) for x in passes], columns]
-
-    stacks, before = master.sparkSession.createDataFrame([], _STACK), None
-    heavy = sliced.where("_heavy")
+    limit, columns, schema = settings.max_speed_kmh, master.columns, master.schema
+    none = master.sparkSession.createDataFrame([], _STACK)
+    sliced = with_slices(master.where(F.col("datetime").isNotNull()), settings).withColumns({"_slice": F.col("_slice").cast("int"), "_us": F.unix_micros("datetime")})
+
+    def scanned(rows: DataFrame, stacks: DataFrame, scan: Callable, result) -> DataFrame:
+        ordered = rows.unionByName(stacks, allowMissingColumns=True).repartition("id", "_slice").sortWithinPartitions("id", "_slice", F.asc_nulls_last("_place"), "_us")
+        return ordered.mapInArrow(scan, result)
+
+    def left_stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, ended in _judged(batches, limit):
+            rows = [(id_, slice_, place, *point) for id_, slice_, stack in ended for place, point in enumerate(stack)]
+            if rows:
+                types = [pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                                 names=["id", "_slice", "_place", "_us", "latitude", "longitude", "_pass"])
+
+    def kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, kept, _ in _judged(batches, limit):
+            if batch is not None:
+                yield batch.select(columns).filter(pa.array(kept, pa.bool_()))
+
+    heavy = materialize(sliced.where("_heavy").select("id", "_slice", "_us", "latitude", "longitude"))
+    slices = heavy.select(F.col("id").alias("_id"), F.col("_slice").alias("_of")).distinct()
+    stacks, before = none, None
     while not heavy.isEmpty():
-        left = heavy.groupBy(*key).cogroup(stacks.groupBy(*key)).applyInPandas(left_stack, _STACK)
-        stacks = materialize(left.withColumn("_slice", F.col("_slice") + 1))
+        left = scanned(heavy, stacks, left_stacks, _STACK).withColumn("_slice", F.col("_slice") + 1)
+        # The last slice of a device has none after it.
+        stacks = materialize(left.join(F.broadcast(slices), F.col("id").eqNullSafe(F.col("_id")) & (F.col("_slice") == F.col("_of")), "left_semi"))
         now = stacks.agg(F.sum(F.xxhash64(*stacks.columns).cast("decimal(38,0)"))).first()
         if now == before:
             break
         before = now
-    scanned = sliced.groupBy(*key).cogroup(stacks.join(sliced.select(*key).distinct().withColumnsRenamed({"id": "_i", "_slice": "_s"}),
-                                                       F.col("id").eqNullSafe(F.col("_i")) & (F.col("_slice") == F.col("_s")), "left_semi").groupBy(*key))
-    return settled.select(*columns).unionByName(scanned.applyInPandas(kept, master.schema))
+    timed = scanned(sliced.drop("_heavy"), stacks, kept_rows, schema)
+    return timed.unionByName(master.where(F.col("datetime").isNull()))
 
 
 def fastest_transitions(trans: DataFrame, k: int = 100) -> DataFrame:

@@ -57,3 +57,8 @@ def test_iterative_filter_equals_repeated_passes(master):
     assert passes > 3
     for settings in (DEFAULT, FEW_ROWS):
         same(sequence.iterative_speed_filter(master, settings), want)
+
+
+def test_repeated_filter_scans_all_devices_of_a_task_together(master):
+    plan = sequence.iterative_speed_filter(master)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMap" not in plan
