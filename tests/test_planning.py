@@ -54,6 +54,23 @@ def test_plan_equals_going_through_positions_in_order(spark):
     assert planning.expansion_plan(gaps.limit(0), final).count() == 0
 
 
+def test_rounds_of_the_plan_broadcast_nothing(spark, monkeypatch):
+    plans, store = [], planning.materialize
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(planning, "materialize", noted)
+    # A row of places 111 m apart, each with more devices than the one before it.
+    cells = [(-6.2, round(106.8 + k / 1000, 3)) for k in range(12)]
+    gaps = spark.createDataFrame([(*c, 700.0, True) for c in cells], "grid_lat double, grid_long double, distance_to_nearest_billboard double, is_opportunity_gap boolean")
+    final = spark.createDataFrame([(f"d{k}-{n}", *c) for k, c in enumerate(cells) for n in range(k + 1)], "id string, latitude double, longitude double")
+    got = planning.expansion_plan(gaps, final).orderBy("plan_rank").collect()
+    assert [(row.grid_long, row.potential_reach) for row in got] == [(106.811, 12), (106.806, 7), (106.801, 2)]
+    assert len(plans) > 5 and not any("Broadcast" in plan for plan in plans[2:])
+
+
 def test_reach_over_all_providers(spark):
     later = datetime(2024, 1, 1, 9)
     prox = spark.createDataFrame([("s", "S", "x", DAY, True), ("s", "S", "y", DAY, True), ("s", "S", "z", None, True), ("s", "S", "w", DAY, True), (None, None, None, DAY, True)], PROX)
