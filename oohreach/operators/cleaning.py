@@ -4,9 +4,8 @@ Order matters: exact copies are removed first, so that a copy adds no weight
 to a mean; keys whose positions disagree by ``max_drift`` degrees or more are
 dropped whole; the rest collapse to one averaged row per (id, datetime).
 
-All steps are hash aggregates with map-side partial aggregation, so a hot key
-(the zeroed advertising id, or many rows at one instant) is combined before
-the shuffle rather than landing whole on one task.
+All rows of a key are brought together once, by id and time. The zeroed
+advertising id, which many handsets share, is thus spread over its times.
 """
 
 from __future__ import annotations
@@ -52,11 +51,12 @@ def drop_large_drift(deduped: DataFrame, flagged: DataFrame) -> DataFrame:
 def reconcile(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Master pings: exact copies removed, large-drift keys dropped, one averaged row per key.
 
-    The drift test and the averaging share one aggregate over the deduplicated
-    rows. A key with a null id or datetime is never dropped, matching the
+    The rows are shuffled once, by key: copies have equal keys, so they meet
+    there as well. The drift test and the averaging share one aggregate over
+    the deduplicated rows. A key with a null id or datetime is never dropped, matching the
     anti-join semantics, where such keys cannot match.
     """
-    deduped = dedup_exact(raw)
+    deduped = dedup_exact(raw.select(*PING_COLUMNS).repartition(*KEY))
     agg = deduped.groupBy(*KEY).agg(
         (F.max("latitude") - F.min("latitude")).alias("_lat_spread"),
         (F.max("longitude") - F.min("longitude")).alias("_lon_spread"),

@@ -14,7 +14,7 @@ import pytest
 
 from oohreach.config import DEFAULT, EARTH_RADIUS_M
 from oohreach.functions.geo import haversine_m
-from oohreach.operators import calibration
+from oohreach.operators import calibration, cleaning
 from oohreach.operators.spatial import within_radius
 from oohreach.sources.tables import PING_SCHEMA
 from oohreach.streaming import pings as sp
@@ -130,3 +130,9 @@ def test_stream_windows_close_once(spark):
     assert [(r.window_start, r.impressions, r.reach) for r in still_open] == [(datetime(2024, 1, 4, 23), 1, 1)]
     late = spark.read.parquet(os.path.join(run, "q")).collect()
     assert [r.id for r in late] == ["late"]
+
+
+def test_rows_are_shuffled_once_to_be_reconciled(spark):
+    pings = spark.createDataFrame([("x", datetime(2024, 1, 1), -6.2, 106.8, "iOS")], "id string, datetime timestamp, latitude double, longitude double, device_os string")
+    plan = cleaning.reconcile(pings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
