@@ -102,6 +102,25 @@ def test_a_late_ping_changes_only_what_follows_it(spark, tmp_path):
     assert again == after and report[-1] == (1, 5, 4, 4, 2)
 
 
+def test_new_pings_are_found_with_one_shuffle(spark):
+    at = dt.datetime(2024, 1, 1)
+    known = [("a", 1.0, 2.0, at, "iOS"), (None, 1.0, None, None, None)]
+    rows = [*known, ("a", 1.0, 2.0, at, None), ("a", 1.0, 2.0, at, None), ("b", None, 2.0, at, "iOS")]
+    schema = "id string, latitude double, longitude double, datetime timestamp, device_os string"
+    new = incremental._unknown(spark.createDataFrame(rows, schema), spark.createDataFrame(known, schema))
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(row.id for row in new.collect()) == ["a", "b"]
+
+
+def test_parts_are_counted_without_reading_their_rows(spark, tmp_path):
+    store = PartStore(spark, str(tmp_path), {"t": "x long"})
+    store.add(store.write("t", spark.range(5).selectExpr("id as x", "if(id < 2, 'none', '2024-01-01') as part")))
+    store.add(store.write("t", spark.range(3).selectExpr("id as x", "'none' as part")))
+    store.schemas["t"] = "x string"  # Reading the rows would fail now.
+    store.publish()
+    assert sorted((x.part, x.rows) for x in store.parts) == [("2024-01-01", 3), ("none", 2), ("none", 3)]
+
+
 def test_restated_hours_equal_a_count_over_all_pings(spark, inputs, tmp_path):
     pings, batches, billboards = inputs
     restatement.publish_hours(spark, pings, batches, billboards, str(tmp_path))
