@@ -74,9 +74,22 @@ def travelling_pairs(rows: DataFrame) -> DataFrame:
     return met.where((F.col("time") >= MIN_SPAN_HOURS * 3_600_000_000) & (F.greatest("lat", "lon") >= MIN_SPAN_DEG)).select("id_a", "id_b")
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Distinct ids of ``rows``, each with a ``number``; numbers are in the order of the ids."""
+    return materialize(rows.select("id").distinct().orderBy("id").withColumn("number", F.monotonically_increasing_id()))
+
+
 def person_devices(panel: DataFrame) -> DataFrame:
-    """Every device with the smallest id of its person and the number of that person's devices."""
-    linked = connected_components(travelling_pairs(materialize(positions(panel))).toDF("a", "b"))
+    """Every device with the smallest id of its person and the number of that person's devices.
+
+    Positions are shuffled several times, so they carry short numbers instead of long ids.
+    """
+    placed = positions(panel)
+    ids = numbered(placed)
+    rows = materialize(placed.join(ids, "id").withColumn("id", F.col("number")).drop("number"))
+    linked = connected_components(travelling_pairs(rows).toDF("a", "b"))
+    linked = (linked.join(ids.select(F.col("number").alias("node"), F.col("id").alias("_device")), "node")
+              .join(ids.select(F.col("number").alias("root"), F.col("id").alias("_person")), "root"))
     devices = panel.select(F.lower("id").alias("device_id")).where(F.col("device_id") != SHARED_ID).distinct()
-    people = devices.join(linked, F.col("device_id") == F.col("node"), "left").select("device_id", F.coalesce("root", "device_id").alias("person_id"))
+    people = devices.join(linked, F.col("device_id") == F.col("_device"), "left").select("device_id", F.coalesce("_person", "device_id").alias("person_id"))
     return people.join(people.groupBy("person_id").agg(F.count("*").alias("person_device_count")), "person_id").select("device_id", "person_id", "person_device_count")

@@ -147,6 +147,12 @@ def test_visitors_of_busy_places_are_strangers(spark):
     assert people.person_devices(spark.createDataFrame([], schema)).isEmpty()
 
 
+def test_numbers_keep_the_order_of_ids(spark):
+    ids = ["b", "é", "a-1", "a", "zz", "0", "~", "B"]
+    found = people.numbered(spark.createDataFrame([(x,) for x in ids * 2], "id string").repartition(5)).orderBy("number").collect()
+    assert [row.id for row in found] == sorted(ids, key=str.encode)
+
+
 @pytest.fixture(scope="module")
 def near(spark, data_dir):
     """Proximity rows with the class of their billboard."""
