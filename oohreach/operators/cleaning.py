@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oohreach.config import DEFAULT, Settings
+from oohreach.functions.ids import full_id, short_id
 from oohreach.sources.tables import PING_COLUMNS
 
 KEY = ["id", "datetime"]
@@ -52,11 +53,11 @@ def reconcile(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Master pings: exact copies removed, large-drift keys dropped, one averaged row per key.
 
     The rows are shuffled once, by key: copies have equal keys, so they meet
-    there as well. The drift test and the averaging share one aggregate over
+    there as well. Ids are short on the way. The drift test and the averaging share one aggregate over
     the deduplicated rows. A key with a null id or datetime is never dropped, matching the
     anti-join semantics, where such keys cannot match.
     """
-    deduped = dedup_exact(raw.select(*PING_COLUMNS).repartition(*KEY))
+    deduped = dedup_exact(raw.select(*PING_COLUMNS).withColumn("id", short_id("id")).repartition(*KEY))
     agg = deduped.groupBy(*KEY).agg(
         (F.max("latitude") - F.min("latitude")).alias("_lat_spread"),
         (F.max("longitude") - F.min("longitude")).alias("_lon_spread"),
@@ -69,4 +70,4 @@ def reconcile(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         | F.col("datetime").isNull()
         | ~_is_large(F.col("_lat_spread"), F.col("_lon_spread"), settings.max_drift_deg)
     )
-    return agg.where(keep).select(*PING_COLUMNS)
+    return agg.where(keep).withColumn("id", full_id("id")).select(*PING_COLUMNS)

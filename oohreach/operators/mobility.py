@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oohreach.config import DEFAULT, Settings
 from oohreach.functions.geo import grid_label
+from oohreach.functions.ids import short_id
 from oohreach.functions.stats import equal_width_histogram, exact_quantiles
 from oohreach.functions.timecols import utc_hour
 
@@ -52,7 +53,7 @@ def grid_density(master: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     d = settings.grid_decimals
     return master.groupBy(
         grid_label("latitude", d).alias("grid_lat"), grid_label("longitude", d).alias("grid_long")
-    ).agg(F.count(F.lit(1)).alias("point_count"), F.count_distinct("id").alias("unique_devices"))
+    ).agg(F.count(F.lit(1)).alias("point_count"), F.count_distinct(short_id("id")).alias("unique_devices"))
 
 
 def densest_cells(grid: DataFrame, k: int = 10) -> DataFrame:

@@ -14,7 +14,8 @@ import pytest
 
 from oohreach.config import DEFAULT, EARTH_RADIUS_M
 from oohreach.functions.geo import haversine_m
-from oohreach.operators import calibration, cleaning
+from oohreach.functions.ids import full_id, short_id
+from oohreach.operators import calibration, cleaning, mobility
 from oohreach.operators.spatial import within_radius
 from oohreach.sources.tables import PING_SCHEMA
 from oohreach.streaming import pings as sp
@@ -136,3 +137,19 @@ def test_rows_are_shuffled_once_to_be_reconciled(spark):
     pings = spark.createDataFrame([("x", datetime(2024, 1, 1), -6.2, 106.8, "iOS")], "id string, datetime timestamp, latitude double, longitude double, device_os string")
     plan = cleaning.reconcile(pings)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_ids_are_short_where_pings_are_shuffled(spark):
+    """Sixteen bytes for a UUID, and every other text comes back as it was."""
+    uuid = "0123abcd-4567-89ef-0123-456789abcdef"
+    texts = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "", "a", "x" * 15, "x" * 16, "é-\x00", None]
+    ids = spark.createDataFrame([(x,) for x in texts], "id string").select("id", short_id("id").alias("short"))
+    rows = ids.select("id", "short", full_id("short").alias("again")).collect()
+    assert [r.again for r in rows] == texts
+    assert len({r.short and bytes(r.short) for r in rows}) == len(texts)
+    assert [r.id for r in rows if r.short and len(r.short) == 16] == [uuid]
+    pings = spark.createDataFrame([(x, datetime(2024, 1, 1), -6.2, 106.8, "iOS") for x in texts], "id string, datetime timestamp, latitude double, longitude double, device_os string")
+    master = cleaning.reconcile(pings)
+    assert sorted(map(repr, (r.id for r in master.collect()))) == sorted(map(repr, texts))
+    for df in (master, mobility.grid_density(pings)):
+        assert "unhex" in df._jdf.queryExecution().optimizedPlan().toString()
