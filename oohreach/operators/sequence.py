@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from oohreach.config import DEFAULT, EARTH_RADIUS_M, Settings
 from oohreach.functions.geo import haversine_m
+from oohreach.functions.ids import full_id, short_id
 from oohreach.functions.timecols import whole_seconds_between
 from oohreach.session import materialize
 
@@ -68,7 +69,7 @@ def with_predecessor(master: DataFrame, settings: Settings = DEFAULT) -> DataFra
     first row get nulls.
     """
     cols = master.columns
-    timed = master.where(F.col("datetime").isNotNull())
+    timed = master.where(F.col("datetime").isNotNull()).withColumn("id", short_id("id"))
     untimed = master.where(F.col("datetime").isNull())
 
     sliced = with_slices(timed, settings)
@@ -94,7 +95,7 @@ def with_predecessor(master: DataFrame, settings: Settings = DEFAULT) -> DataFra
         how="left",
     )
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    out = joined.select(
+    out = joined.withColumn("id", full_id("id")).select(
         *cols,
         prev.getField("dt").alias("prev_datetime"),
         prev.getField("lat").alias("prev_latitude"),

@@ -15,7 +15,7 @@ import pytest
 from oohreach.config import DEFAULT, EARTH_RADIUS_M
 from oohreach.functions.geo import haversine_m
 from oohreach.functions.ids import full_id, short_id
-from oohreach.operators import calibration, cleaning, mobility
+from oohreach.operators import calibration, cleaning, mobility, sequence
 from oohreach.operators.spatial import within_radius
 from oohreach.sources.tables import PING_SCHEMA
 from oohreach.streaming import pings as sp
@@ -151,5 +151,5 @@ def test_ids_are_short_where_pings_are_shuffled(spark):
     pings = spark.createDataFrame([(x, datetime(2024, 1, 1), -6.2, 106.8, "iOS") for x in texts], "id string, datetime timestamp, latitude double, longitude double, device_os string")
     master = cleaning.reconcile(pings)
     assert sorted(map(repr, (r.id for r in master.collect()))) == sorted(map(repr, texts))
-    for df in (master, mobility.grid_density(pings)):
+    for df in (master, sequence.drop_speed_anomalies(pings), mobility.grid_density(pings)):
         assert "unhex" in df._jdf.queryExecution().optimizedPlan().toString()
