@@ -90,3 +90,8 @@ def test_every_city_with_sites_gets_a_radius(spark):
     chosen = {row.city: row.radius_m for row in calibration.radius_calibration(final, sites, cities, home_city="Home").where("chosen").collect()}
     # A sixteenth of the density asks for four times the radius.
     assert chosen == {"Home": 25, "Thin": 400, "Empty": 600}
+
+
+def test_stored_tables_are_packed_with_zstandard(spark, data):
+    stored = refresh.StoredTables(spark, data).replace("master")
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
