@@ -10,7 +10,8 @@ them together. A stopped run is resumed only if its input is unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from oohreach.sources.tables import read_billboards, read_pings, table_path
 
 TABLE_ORDER = ["master", "final", "grid", "proximity", "summary_50m", "summary_100m", "gaps"]
 
+# Pings that one task of a shuffle is given at most, on average, so that it can sort them in memory.
+PINGS_PER_TASK = 500_000
+
 
 def build_table(name: str, spark: SparkSession, data_dir: str, stored: Callable[[str], DataFrame], settings: Settings) -> DataFrame:
     """One of the seven tables, or the daily summaries, from the raw tables and those before it."""
@@ -40,6 +44,18 @@ def build_table(name: str, spark: SparkSession, data_dir: str, stored: Callable[
     return builders[name]()
 
 
+@contextmanager
+def enough_tasks(spark: SparkSession, data_dir: str) -> Iterator[None]:
+    """Shuffles with as many partitions as the pings need, if the session has fewer."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(max(int(usual), read_pings(spark, data_dir).count() // PINGS_PER_TASK)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def input_identity(spark: SparkSession, data_dir: str, settings: Settings) -> str:
     return versions.identity_of(spark, [table_path(data_dir, x) for x in ("pings", "billboards")], settings, __version__)
 
@@ -58,7 +74,8 @@ class StoredTables:
 
     def replace(self, name: str) -> DataFrame:
         """Build a table anew and put it in place of its earlier copy."""
-        return versions.replace(build_table(name, self.spark, self.data_dir, self.read, self.settings), f"{self.folder}/{name}")
+        with enough_tasks(self.spark, self.data_dir):
+            return versions.replace(build_table(name, self.spark, self.data_dir, self.read, self.settings), f"{self.folder}/{name}")
 
 
 def latest_published(spark: SparkSession, out_dir: str) -> str | None:
@@ -91,7 +108,8 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings
 
     for name in TABLE_ORDER:
         if not versions.newest(spark, f"{base}/{name}"):
-            versions.replace(build_table(name, spark, data_dir, stored, settings), f"{base}/{name}")
+            with enough_tasks(spark, data_dir):
+                versions.replace(build_table(name, spark, data_dir, stored, settings), f"{base}/{name}")
     out = None
     for name in TABLE_ORDER:
         count = stored(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -95,3 +95,13 @@ def test_every_city_with_sites_gets_a_radius(spark):
 def test_stored_tables_are_packed_with_zstandard(spark, data):
     stored = refresh.StoredTables(spark, data).replace("master")
     assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
+
+
+def test_large_input_gets_more_tasks(spark, data, monkeypatch):
+    name = "spark.sql.shuffle.partitions"
+    usual, build, seen = spark.conf.get(name), refresh.build_table, []
+    add_pings(spark, data, [f"d{k}" for k in range(38)])
+    monkeypatch.setattr(refresh, "PINGS_PER_TASK", 2)
+    monkeypatch.setattr(refresh, "build_table", lambda *rest: seen.append(spark.conf.get(name)) or build(*rest))
+    assert refresh.StoredTables(spark, data).replace("master").count() == 40
+    assert seen == ["20"] and spark.conf.get(name) == usual
