@@ -24,14 +24,10 @@ outgrow the memory of the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from oohreach.config import DEFAULT, Settings
 from oohreach.functions.timecols import utc_hour_start, whole_hours_between
@@ -49,19 +45,18 @@ WINDOW_SCHEMA = T.StructType([
     T.StructField("impressions", T.LongType(), True),
     T.StructField("reach", T.LongType(), True),
 ])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("impressions", T.LongType(), True),
-    T.StructField("reach", T.LongType(), True),
-    T.StructField("close_ms", T.LongType(), True),
-])
 QUARANTINE_COLUMNS = ["id", "datetime", "latitude", "longitude", "device_os", "batch_id", "delivered_at",
                       "lag_hours"]
 
 
 def state_store_conf(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB so that large dedup state spills to local disk, not the heap."""
+    """Keep streaming state in RocksDB so that large dedup state spills to local disk, not the heap.
+
+    A trigger then stores its changes only; whole copies of the state follow now and then.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def read_ping_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -130,48 +125,29 @@ def counted_pairs(rows: DataFrame, batches: DataFrame, billboards: DataFrame, se
                         F.unix_millis(start).alias("window_start_ms"), "device_id", "delivered_at")
 
 
-def _add_to_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        impressions, reach, _ = state.get
-        state.remove()
-        yield pd.DataFrame([(*key, impressions, reach)], columns=WINDOW_SCHEMA.names)
-        return
-    impressions, reach, close_ms = state.get if state.exists else (0, 0, None)
-    for pdf in batches:
-        impressions += int(pdf["impressions"].sum())
-        reach += int(pdf["reach"].sum())
-        if close_ms is None and len(pdf):
-            close_ms = int(pdf["close_ms"].iloc[0])
-    state.update((impressions, reach, close_ms))
-    # Fires once the arrival clock (watermark on delivered_at) has passed the close time.
-    state.setTimeoutTimestamp(close_ms)
-
-
 def site_hourly_windows(stream: DataFrame, batches: DataFrame, billboards: DataFrame,
                         settings: Settings = DEFAULT, radius_m: float = 100.0) -> DataFrame:
     """Closed (site, hour) windows with impressions and distinct devices, each emitted once.
 
-    Every pair is an impression, and the first pair of a device in a window also
-    counts for reach. Devices seen are single state entries, dropped when their
-    window closes, so a trigger touches only the devices that it brings. The
-    state of a window itself is two counts.
+    Each device of a window is a session on the arrival clock that lasts from
+    its first delivery until the window closes. Its later deliveries fall into
+    that session, so its state is one count. When the clock passes the close
+    time, all sessions of the window end together and are added up.
 
     The watermark stays just behind ``delivered_at``, so the rows of a delivery
     that spans several triggers or runs are all counted; deliveries arrive in
-    order. Windows close after the deliveries that they accept, so the second
-    watermark, on close times, is never the smaller one that Spark goes by.
+    order. A session ends a millisecond after its window closes, so that a
+    delivery at the very close time has one too.
     """
     close_ms = F.col("window_start_ms") + _HOUR_MS * (1 + settings.window_close_hours)
-    pairs = counted_pairs(stream, batches, billboards, settings, radius_m).withColumn("close_ms", close_ms)
-
-    def counts(rows: DataFrame, impressions: int, reach: int) -> DataFrame:
-        return rows.select(*WINDOW_KEY, "close_ms", "delivered_at", F.lit(impressions).alias("impressions"), F.lit(reach).alias("reach"))
-
-    seen = (pairs.where(F.col("device_id").isNotNull()).withColumn("closes_at", F.timestamp_millis("close_ms"))
-            .withWatermark("closes_at", "1 millisecond").dropDuplicates([*WINDOW_KEY, "device_id", "closes_at"]))
-    both = counts(pairs.withWatermark("delivered_at", "1 millisecond"), 1, 0).union(counts(seen, 0, 1))
-    return both.groupBy(*WINDOW_KEY).applyInPandasWithState(
-        _add_to_window, WINDOW_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    open_us = (close_ms + 1) * 1000 - F.unix_micros("delivered_at")
+    until_closed = F.make_interval(secs=(open_us / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+    pairs = counted_pairs(stream, batches, billboards, settings, radius_m).withWatermark("delivered_at", "1 millisecond")
+    devices = pairs.groupBy(*WINDOW_KEY, "device_id", F.session_window("delivered_at", until_closed)).agg(
+        F.count(F.lit(1)).alias("impressions"))
+    closed = devices.select(*WINDOW_KEY, "device_id", "impressions", F.window_time("session_window").alias("closed_at"))
+    return closed.groupBy(*WINDOW_KEY, "closed_at").agg(
+        F.sum("impressions").alias("impressions"), F.count("device_id").alias("reach")).select(*WINDOW_SCHEMA.names)
 
 
 def run_site_hourly_exposure(spark: SparkSession, landing_dir: str, batches: DataFrame, billboards: DataFrame,
