@@ -4,9 +4,11 @@ A document is its set of distinct five-word shingles (after lower-casing A-Z).
 Documents with equal sets are one set from the start and are never compared with
 each other.
 
-Two sets that are similar enough must share one of the rarest shingles of
-each: its prefix. Shingles that only one set has come first in that order, so
-a set with enough of them has no partner and drops out. Sets with the same
+In any order of shingles, two sets that are similar enough share several of the
+first shingles of each. A first look, in order of hashes, leaves out the sets
+that share too few of theirs with others. The others must share one of the
+rarest shingles of each: its prefix. Shingles that only one set has come first
+in that order, so a set with enough of them drops out too. Sets with the same
 prefix and size form one group. Groups that share a prefix shingle are paired
 if their sizes, and the places of that shingle, allow a similar pair. Only then
 are the groups' members compared, shingle by shingle. Members that links
@@ -44,6 +46,9 @@ SLICE_BYTES = 8_000_000
 # Shingles are dealt into so many times the usual number of partitions: sorting them takes several times their size.
 SHINGLE_PARTS = 4
 
+# So many row keys are sent to all executors, to spare a shuffle of the texts; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text: (text number, hash) pairs in order, set sizes and a key of each set."""
@@ -88,6 +93,52 @@ def set_keys(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key(), "text").mapInArrow(keys, "doc_id long, row_key long, key long, n_shingles long")
 
 
+def fewest_shared(size: Column) -> Column:
+    """So many of a set's first shingles, one and a half prefixes, are shared at least with any similar set's.
+
+    That is half a prefix and one more, of the smallest set that can be similar.
+    """
+    least = F.ceil(PERCENT * size / 100)
+    return F.floor((least - F.ceil(PERCENT * least / 100) + 1) / 2) + 1
+
+
+def neighbours(docs: DataFrame) -> DataFrame:
+    """How many of its first shingles, in order of hashes, each set shares with other sets' first ones: key, n."""
+    parts = shuffle_partitions(docs)
+
+    def send(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Columns]]:
+        for _, _, data, bounds in text_chunks(batch.column("text")):
+            doc, shingles, sizes, keys = shingle_sets(data, bounds)
+            one = np.zeros(len(keys), bool)
+            one[np.unique(keys, return_index=True)[1]] = True
+            place = np.arange(len(doc)) - (np.cumsum(sizes) - sizes)[doc]
+            first = one[doc] & (place < (3 * prefix_length(sizes) // 2)[doc])
+            doc, shingles = doc[first], shingles[first]
+            # Half a hash will do: shingles that are taken for equal only let a set through.
+            yield ((shingles >> np.uint64(40)) % np.uint64(parts)).astype(np.int64), {"low": shingles.astype(np.uint32), "key": keys[doc]}
+
+    def receive(got: Columns) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((got["key"], got["low"]))
+        low, key = got["low"][order], got["key"][order]
+        new = np.concatenate([[True], (low[1:] != low[:-1]) | (key[1:] != key[:-1])])
+        low, key = low[new], key[new]
+        edge = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1], [True]]))
+        several = key[edge[:-1]] != key[edge[1:] - 1]
+        key, n = np.unique(key[np.repeat(several, np.diff(edge))], return_counts=True)
+        yield pa.RecordBatch.from_pydict({"key": key, "n": n})
+
+    return deal(docs.select("text"), send, {"low": "<u4", "key": "<i8"}, receive, "key long, n long", parts).groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def with_neighbours(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The texts of all sets that may have a partner, one of each set; ``sets`` are the set keys of ``docs``."""
+    near = sets.join(neighbours(docs), "key").filter(F.col("n") >= fewest_shared(F.col("n_shingles")))
+    chosen = materialize(near.groupBy("key").agg(F.min("row_key").alias("row_key")).select("row_key"))
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    return docs.select(row_key(), "text").join(chosen, "row_key", "left_semi").select("text")
+
+
 def shared_shingles(docs: DataFrame) -> DataFrame:
     """Sets that may have a partner: key, size, prefix length and shared shingles from the rarest on."""
     homes = shuffle_partitions(docs)
@@ -311,7 +362,7 @@ def similar_links(sets: DataFrame, slices: int | None = None) -> DataFrame:
 def similar_classes(docs: DataFrame, slices: int | None = None) -> DataFrame:
     """One row per document: doc_id, row_key, n_shingles, and the root and smallest doc_id of its class."""
     sets = materialize(set_keys(docs))
-    shared = materialize(shared_shingles(docs))
+    shared = materialize(shared_shingles(with_neighbours(docs, sets)))
     roots = connected_components(similar_links(shared, slices)).select(F.col("node").alias("key"), "root")
     classes = (sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("least")).join(roots, "key", "left")
                .select("key", "least", F.coalesce("root", "key").alias("root")))

@@ -54,3 +54,12 @@ def test_one_of_each_class_stays(docs, texts):
     wordless = {doc_id for doc_id, n, _ in classes if not n}
     assert {x for x in ids if x not in wordless} == {c for _, n, c in classes if n}
     assert len([x for x in ids if x not in wordless]) == len({c for _, n, c in classes if n})
+
+
+def test_only_sets_that_may_have_a_partner_are_compared(table):
+    """Texts made up for the test: a common beginning alone makes no near copies."""
+    def text(k, n=60):
+        return " ".join(["all of them begin with these words"] + [f"w{k}x{i}" for i in range(n)])
+
+    docs = table([(k, text(k)) for k in range(40)] + [(50, text(7)), (51, text(8) + " end"), (52, None)])
+    assert {row.text for row in similar.with_neighbours(docs, similar.set_keys(docs)).collect()} == {text(8), text(8) + " end"}
